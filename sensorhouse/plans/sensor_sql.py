@@ -8,23 +8,23 @@ jobs' results. Timestamps are returned as UTC wall-clock values.
 # Silver rows, built from the raw readings: strict ISO parse (no zone = UTC), rows without
 # a time, id or type dropped, latest delivery per (raw id, instant), ids normalised,
 # defaults filled, anomalies flagged and quality scored.
-SENSOR_SILVER_CTE = r"""
-parsed AS (
+_SILVER_TEMPLATE = r"""
+__P__parsed AS (
     SELECT r.*,
         CASE WHEN regexp_full_match(r.timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
              THEN timezone('UTC', try_cast(
                 CASE WHEN regexp_matches(r.timestamp, '(Z|[+-]\d{2}:\d{2})$') THEN r.timestamp
                      ELSE r.timestamp || '+00:00' END AS TIMESTAMPTZ))
         END AS ts
-    FROM sensor_readings r
+    FROM __SRC__ r
 ),
-ranked AS (
+__P__ranked AS (
     SELECT *, row_number() OVER (
-        PARTITION BY sensor_id, ts ORDER BY ingestion_timestamp DESC, record_id DESC) AS rn
-    FROM parsed
+        PARTITION BY __PART__sensor_id, ts ORDER BY ingestion_timestamp DESC, record_id DESC) AS rn
+    FROM __P__parsed
     WHERE ts IS NOT NULL AND sensor_id IS NOT NULL AND sensor_type IS NOT NULL
 ),
-flagged AS (
+__P__flagged AS (
     SELECT upper(trim(sensor_id, ' ')) AS sensor_id, sensor_type, ts AS timestamp,
         CAST(ts AS DATE) AS date, year(ts) AS year, month(ts) AS month, day(ts) AS day, hour(ts) AS hour,
         reading_value, unit,
@@ -38,18 +38,32 @@ flagged AS (
             ELSE false END, false) AS is_anomaly,
         record_id AS bronze_record_id,
         timezone('UTC', ingestion_timestamp) AS ingestion_timestamp
-    FROM ranked WHERE rn = 1
+    FROM __P__ranked WHERE rn = 1
 ),
-silver AS (
+__P__silver AS (
     SELECT *,
         CAST(CASE WHEN reading_value IS NULL THEN 0
              WHEN is_anomaly THEN 50
              WHEN battery_level > 20 AND signal_strength >= 3 THEN 100
              ELSE 75 END AS INTEGER) AS quality_score
-    FROM flagged
+    FROM __P__flagged
 )
 """
 
+
+def silver_cte(prefix: str = "", source: str = "sensor_readings", per_load: bool = False) -> str:
+    """The silver CTE chain with names prefixed by ``prefix``, built from ``source``
+    (a table or a parenthesised query); ``per_load`` keeps the latest delivery per
+    key within each load instead of across loads."""
+    return (
+        _SILVER_TEMPLATE.replace("__P__", prefix)
+        .replace("__SRC__", source)
+        .replace("__PART__", "batch_id, " if per_load else "")
+    )
+
+
+SENSOR_SILVER_CTE = silver_cte()
+
 SENSOR_DAILY_CTE = (
     SENSOR_SILVER_CTE
     + r""",
