@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs.
+"""Expected-result SQL (DuckDB dialect) for the data-quality jobs.
 
 Half-up rounding is applied to a value's decimal text, which is how Spark rounds.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the device-profile jobs and raw-table profiles.
+"""Expected-result SQL (DuckDB dialect) for the device-profile jobs and raw-table profiles.
 
 Timestamps are returned as UTC wall-clock values.
 """

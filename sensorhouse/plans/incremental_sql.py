@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the incremental jobs."""
+"""Expected-result SQL (DuckDB dialect) for the incremental jobs."""
 
 from sensorhouse.plans.sensor_sql import silver_cte
 

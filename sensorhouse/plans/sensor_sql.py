@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor-profile jobs.
+"""Expected-result SQL (DuckDB dialect) for the sensor-profile jobs.
 
 Each constant states, over views named after the input tables, what the job of the same
 name returns. The test suite runs them in DuckDB and compares the rows with the Spark

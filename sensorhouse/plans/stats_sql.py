@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the statistical jobs whose results SQL can state
+"""Expected-result SQL (DuckDB dialect) for the statistical jobs whose results SQL can state
 exactly (the sketch-based and sampled jobs are checked against error bounds instead)."""
 
 from sensorhouse.plans.sensor_sql import SENSOR_SILVER_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs: the final tables a complete
+"""Expected-result SQL (DuckDB dialect) for the streaming jobs: the final tables a complete
 replay of the message stream must leave. Timestamps are UTC wall-clock values."""
 
 # Messages once each, as first delivered (redeliveries repeat message_id and event_time).

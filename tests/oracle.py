@@ -1,4 +1,4 @@
-"""Compare Spark results with reference SQL run in DuckDB over the same tables."""
+"""Compare Spark results with expected-result SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

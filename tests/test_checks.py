@@ -1,4 +1,4 @@
-"""Data-quality jobs against reference SQL, plus hand-computed edge cases."""
+"""Data-quality jobs against expected-result SQL, plus hand-computed edge cases."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, sql):
+def test_matches_expected_sql(spark, small, job, sql):
     assert_matches(job(spark, small), small, sql)
 
 

@@ -1,4 +1,4 @@
-"""Incremental jobs against reference SQL, and merge rules on made-up rows."""
+"""Incremental jobs against expected-result SQL, and merge rules on made-up rows."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, sql, ordered):
+def test_matches_expected_sql(spark, small, job, sql, ordered):
     assert_matches(job(spark, small), small, sql, ordered=ordered)
 
 

@@ -1,4 +1,4 @@
-"""Sensor-profile jobs against their reference SQL."""
+"""Sensor-profile jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small, job, sql, ordered):
+def test_matches_expected_sql(spark, small, job, sql, ordered):
     assert_matches(job(spark, small), small, sql, ordered=ordered)
 
 

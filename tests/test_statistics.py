@@ -1,4 +1,4 @@
-"""Statistical jobs: exact ones against reference SQL or a brute-force pandas version,
+"""Statistical jobs: exact ones against expected-result SQL or a brute-force pandas version,
 sketch-based and sampled ones against their error bounds."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ EXACT = [
 
 
 @pytest.mark.parametrize("job,sql", EXACT, ids=[c[0].__name__ for c in EXACT])
-def test_exact_jobs_match_reference_sql(spark, small, job, sql):
+def test_exact_jobs_match_expected_sql(spark, small, job, sql):
     assert_matches(job(spark, small), small, sql, rel=1e-7)
 
 
@@ -85,7 +85,7 @@ def test_stratified_sample_is_reproducible_and_within_bounds(spark, small):
         assert abs(got.get(t, 0) - exp) <= 4 * sd + 1e-9
 
 
-def _clip_reference(values: np.ndarray, k: float = 3.0):
+def _clip_brute_force(values: np.ndarray, k: float = 3.0):
     kept = values.copy()
     iterations = 0
     while True:
@@ -115,7 +115,7 @@ def test_sigma_clipping_matches_brute_force(spark):
     got = {r["sensor_id"]: r for r in statistics.sigma_clipped_stats(df, ("sensor_id", "date")).collect()}
     pdf = pd.DataFrame(rows, columns=["sensor_id", "date", "reading_value"])
     for sid, grp in pdf.groupby("sensor_id"):
-        kept, removed, it, mean, std = _clip_reference(grp.reading_value.to_numpy())
+        kept, removed, it, mean, std = _clip_brute_force(grp.reading_value.to_numpy())
         r = got[sid]
         assert (r["kept"], r["removed"], r["iterations"]) == (kept, removed, it)
         assert math.isclose(r["clipped_mean"], mean, rel_tol=1e-9)
