@@ -104,14 +104,16 @@ def _order_key(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("string")
 
 
-def _range_buckets(df: DataFrame, column: str, buckets: int, sample_rows: int = 50_000, seed: int = 17) -> Column:
+def _range_buckets(
+    df: DataFrame, column: str, buckets: int, total: int, sample_rows: int = 50_000, seed: int = 17
+) -> Column:
     """Bucket number (0 .. buckets-1) of each row by the column's order.
 
-    Boundaries are quantiles taken from a bounded sample, so buckets preserve order and
-    no global sort is needed. NULLs fall in bucket 0.
+    Boundaries are quantiles taken from a bounded sample (about ``sample_rows`` of the
+    ``total`` rows), so buckets preserve order and no global sort is needed. NULLs fall
+    in bucket 0.
     """
     key = _order_key(df, column)
-    total = df.count()
     fraction = min(1.0, sample_rows / max(total, 1))
     sample = df.select(key.alias("k")).filter(F.col("k").isNotNull()).sample(False, fraction, seed)
     if isinstance(sample.schema["k"].dataType, StringType):
@@ -142,11 +144,15 @@ def cluster_table(
     compact box of the column space, so a filter on any one column skips most files.
     """
     n_buckets = 1 << bits
-    keyed = df.withColumn(
-        "_z", _bit_interleave([_range_buckets(df, c, n_buckets) for c in columns], bits)
+    # The input is read several times (count, samples, rewrite): materialise it once in
+    # the checkpoint directory so upstream work is not repeated.
+    base = df.checkpoint()
+    total = base.count()
+    keyed = base.withColumn(
+        "_z", _bit_interleave([_range_buckets(base, c, n_buckets, total) for c in columns], bits)
     )
     if num_files is None:
-        num_files = max(16, math.ceil(df.count() / rows_per_file))
+        num_files = max(16, math.ceil(total / rows_per_file))
     (
         keyed.repartitionByRange(num_files, "_z")
         .sortWithinPartitions("_z", *columns)
