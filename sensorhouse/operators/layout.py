@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
+from sensorhouse.session import use_timestamp_statistics
 from sensorhouse.sources.tables import read_table
 
 
@@ -63,6 +64,7 @@ def compact_table(
     (partition, bucket) is written by one task. A large partition is thus written by
     several tasks in parallel rather than one. Returns the compacted table.
     """
+    use_timestamp_statistics(spark)
     df = read_table(spark, source)
     data_cols = df.columns
     keys = list(partition_by)
@@ -143,6 +145,7 @@ def cluster_table(
     on that key into ``num_files`` files, each sorted by it. Every file then covers a
     compact box of the column space, so a filter on any one column skips most files.
     """
+    use_timestamp_statistics(spark)
     n_buckets = 1 << bits
     # The input is read several times (count, samples, rewrite): materialise it once in
     # the checkpoint directory so upstream work is not repeated.

@@ -19,6 +19,18 @@ def use_utc(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_timestamp_statistics(spark)
+
+
+def use_timestamp_statistics(spark: SparkSession) -> None:
+    """Write Parquet timestamps as 64-bit microseconds.
+
+    The legacy INT96 encoding carries no min/max statistics, so filters on a time
+    column could not skip files or row groups.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    if spark.conf.get(key) != "TIMESTAMP_MICROS":
+        spark.conf.set(key, "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sensorhouse.session import use_timestamp_statistics
+
 
 class WriteVerificationError(RuntimeError):
     """The rows read back from a table differ in number from the rows written."""
@@ -26,6 +28,7 @@ def _prepare(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
 
 
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] | None, max_records_per_file: int | None):
+    use_timestamp_statistics(df.sparkSession)
     w = _prepare(df, partition_by).write.mode(mode).option("compression", "snappy")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
