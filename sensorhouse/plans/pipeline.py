@@ -12,7 +12,6 @@ full refreshes.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -32,8 +31,6 @@ from sensorhouse.sources.tables import (
     write_and_verify,
 )
 
-log = logging.getLogger(__name__)
-
 BRONZE_PARTITIONS = ("ingestion_date", "batch_id")
 SENSOR_BRONZE_COLUMNS = [f.name for f in SENSOR_LANDING_SCHEMA.fields] + [
     "ingestion_timestamp",
