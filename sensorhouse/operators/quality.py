@@ -59,6 +59,35 @@ class CheckSuite:
     now: datetime | None = None
 
 
+def suite_from_config(config: Mapping, now: datetime | None = None) -> CheckSuite:
+    """Build a suite from a plain configuration mapping::
+
+        {"null_checks": {column: max_share},
+         "duplicate_check": {"keys": [...], "threshold": max_share},
+         "range_checks": {column: {"min": lo, "max": hi}},
+         "freshness_check": {"column": name, "max_age_hours": hours}}
+    """
+    dup = config.get("duplicate_check") or {}
+    fresh = config.get("freshness_check")
+    return CheckSuite(
+        null_checks=dict(config.get("null_checks") or {}),
+        duplicate_keys=tuple(dup["keys"]) if dup.get("keys") else None,
+        duplicate_threshold=float(dup.get("threshold", 0.0)),
+        range_checks={c: (r["min"], r["max"]) for c, r in (config.get("range_checks") or {}).items()},
+        freshness=(fresh["column"], float(fresh.get("max_age_hours", 24.0))) if fresh else None,
+        now=now,
+    )
+
+
+def validation_summary(spark: SparkSession, results: Sequence[DataFrame]) -> DataFrame:
+    """Stack the result rows of several checks or suites into one table with the shared
+    result schema; with no results, an empty table of that schema."""
+    out = spark.createDataFrame([], CHECK_RESULT_SCHEMA)
+    for r in results:
+        out = out.unionByName(r.select(*[F.col(f.name).cast(f.dataType) for f in CHECK_RESULT_SCHEMA.fields]))
+    return out
+
+
 def _has(df: DataFrame, column: str) -> bool:
     return column in df.columns
 

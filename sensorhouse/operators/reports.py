@@ -302,3 +302,27 @@ def firmware_health_report(health: DataFrame, device_readings: DataFrame) -> Dat
             F.count_if(F.col("status").isNull()).alias("no_status_devices"),
         )
     )
+
+
+def battery_drain_forecast(silver: DataFrame, min_readings: int = 3) -> DataFrame:
+    """Per sensor: the least-squares battery trend in percent per day over its readings
+    with a real battery value, and the days until empty at that rate.
+
+    Battery values of 0 (filled for missing) and negative sentinels are left out. The
+    slope is the built-in ``regr_slope`` aggregate, so the job is one map-side combined
+    aggregate per sensor. ``days_to_empty`` is NULL unless the battery is draining.
+    """
+    battery = F.col("battery_level")
+    days = F.unix_micros("timestamp").cast("double") / F.lit(86_400_000_000.0)
+    usable = silver.filter(battery > 0).select("sensor_id", battery.alias("b"), days.alias("d"), "timestamp")
+    per_sensor = usable.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.max_by("b", "d").alias("last_battery"),
+        F.regr_slope("b", "d").alias("drain_per_day"),
+    )
+    slope = F.col("drain_per_day")
+    return per_sensor.filter(F.col("readings") >= min_readings).withColumn(
+        "days_to_empty", F.when(slope < 0, F.col("last_battery") / (-slope))
+    )

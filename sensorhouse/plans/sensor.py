@@ -165,6 +165,11 @@ def orphan_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphan_sensor_report(sensor_silver_frame(spark, data_dir), load(spark, data_dir, "sensor_registry"))
 
 
+def battery_drain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose battery trends down, with the days left at the current rate."""
+    return reports.battery_drain_forecast(sensor_silver_frame(spark, data_dir))
+
+
 def silver_rows_with_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows that carry a reading, the input of the statistical jobs."""
     return sensor_silver_frame(spark, data_dir).filter(F.col("reading_value").isNotNull())

@@ -354,3 +354,20 @@ SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE lag <= 1) AS on_time,
 FROM p GROUP BY batch_id
 """
 )
+
+BATTERY_DRAIN_FORECAST_SQL = (
+    "WITH "
+    + SENSOR_SILVER_CTE
+    + """
+, u AS (
+    SELECT sensor_id, timestamp, battery_level AS b, epoch_us(timestamp) / 86400000000.0 AS d
+    FROM silver WHERE battery_level > 0
+), g AS (
+    SELECT sensor_id, count(*) AS readings, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+        arg_max(b, d) AS last_battery, regr_slope(b, d) AS drain_per_day
+    FROM u GROUP BY sensor_id
+)
+SELECT *, CASE WHEN drain_per_day < 0 THEN last_battery / (-drain_per_day) END AS days_to_empty
+FROM g WHERE readings >= 3
+"""
+)

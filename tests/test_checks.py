@@ -113,3 +113,18 @@ def test_custom_metric_on_empty_input_is_undecided(spark):
     metric = F.try_divide(F.count_if(F.col("reading_value").isNull()).cast("double"), F.count(F.lit(1)).cast("double"))
     r = quality.custom_metric_check(demo(spark).limit(0), "m", metric, 0.1).first()
     assert r.observed is None and r.passed is None
+
+
+def test_suite_from_config_and_summary(spark):
+    config = {
+        "null_checks": {"reading_value": 0.2},
+        "duplicate_check": {"keys": ["sensor_id", "timestamp"], "threshold": 0.3},
+        "range_checks": {"reading_value": {"min": 0, "max": 100}},
+    }
+    results = quality.run_checks(demo(spark), quality.suite_from_config(config))
+    verdicts = {r.check_name: r.passed for r in results.collect()}
+    assert verdicts == {"null_rate_reading_value": False, "duplicate_check": True, "value_range_reading_value": True}
+    summary = quality.validation_summary(spark, [results, results.limit(1)])
+    assert summary.count() == 4 and summary.columns == [f.name for f in quality.CHECK_RESULT_SCHEMA.fields]
+    empty = quality.validation_summary(spark, [])
+    assert empty.count() == 0 and empty.columns[:2] == ["check_name", "column"]

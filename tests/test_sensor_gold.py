@@ -29,6 +29,7 @@ CASES = [
     (sensor.key_duplicate_count, sensor_sql.KEY_DUPLICATE_COUNT_SQL, False),
     (sensor.value_distribution, sensor_sql.VALUE_DISTRIBUTION_SQL, True),
     (sensor.late_arrival_report, sensor_sql.LATE_ARRIVAL_REPORT_SQL, False),
+    (sensor.battery_drain_forecast, sensor_sql.BATTERY_DRAIN_FORECAST_SQL, False),
 ]
 
 
