@@ -18,7 +18,7 @@ from sensorhouse.operators import cleaning, gold, profiling, reports
 from sensorhouse.operators.layout import cluster_within_partitions
 from sensorhouse.operators.quality import silver_quality_gate
 from sensorhouse.plans.common import load, run_time, store
-from sensorhouse.sources.tables import write_and_verify
+from sensorhouse.sources.tables import WriteVerificationError, read_table, replace_counted, write_and_verify
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +49,13 @@ def store_silver(silver: DataFrame, path: str) -> DataFrame:
     time within each file, then run the silver quality gate on the stored rows. A failed
     gate is logged as a warning; the table stays written."""
     clustered = cluster_within_partitions(silver, SILVER_PARTITIONS, ("sensor_id", "timestamp"))
-    stored = write_and_verify(clustered, path, SILVER_PARTITIONS)
+    written = replace_counted(clustered, path, SILVER_PARTITIONS)
+    stored = read_table(silver.sparkSession, path, silver.schema).select(*silver.columns)
+    # The gate counts the stored rows anyway; its total doubles as the read-back check.
     gate = silver_quality_gate(stored).collect()
+    read_back = gate[0]["total_count"] if gate else 0
+    if read_back != written:
+        raise WriteVerificationError(f"{path}: wrote {written} rows, read back {read_back}")
     failed = [r["check_name"] for r in gate if r["passed"] is False]
     if failed:
         log.warning("silver quality gate failed checks: %s", ", ".join(failed))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,24 +111,31 @@ def verify_write(spark: SparkSession, path: str, expected_rows: int, schema: Str
     return got
 
 
-def write_and_verify(
+def replace_counted(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] | None = None,
     max_records_per_file: int | None = None,
-) -> DataFrame:
-    """Replace the table with ``df``, counting rows as they are written, then read it back
-    and compare counts. Returns the stored table.
+) -> int:
+    """Replace the table with ``df`` and return the number of rows written.
 
     The count rides along the write through ``DataFrame.observe``, so the rows are
     computed once.
     """
-    from pyspark.sql import Observation
-
-    spark = df.sparkSession
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     replace_table(observed, path, partition_by, max_records_per_file)
-    written = obs.get.get("rows", 0)
-    verify_write(spark, path, written, df.schema)
-    return read_table(spark, path, df.schema).select(*df.columns)
+    return int(obs.get.get("rows", 0))
+
+
+def write_and_verify(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] | None = None,
+    max_records_per_file: int | None = None,
+) -> DataFrame:
+    """Replace the table with ``df``, then read it back and compare row counts. Returns
+    the stored table."""
+    written = replace_counted(df, path, partition_by, max_records_per_file)
+    verify_write(df.sparkSession, path, written, df.schema)
+    return read_table(df.sparkSession, path, df.schema).select(*df.columns)
