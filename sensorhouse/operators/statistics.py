@@ -3,7 +3,8 @@ rolling windows and silence gaps.
 
 A single sensor may send a large share of all readings, so nothing here partitions work
 by sensor alone: per-group statistics are partial aggregates joined back to the rows,
-and time windows are partitioned by (sensor, day) with a one-day halo.
+and time windows are partitioned by (sensor, hour) with per-hour sums carrying the rest
+of the window.
 """
 
 from __future__ import annotations
@@ -193,42 +194,99 @@ def sigma_clipped_stats(
 
 
 def rolling_average(
-    silver: DataFrame, window_micros: int = MICROS_PER_DAY, bucket_micros: int = MICROS_PER_DAY
+    silver: DataFrame, window_micros: int = MICROS_PER_DAY, bucket_micros: int = MICROS_PER_HOUR
 ) -> DataFrame:
     """Each reading with its sensor's mean and count of non-NULL readings in the
     trailing window (t - window, t], same-instant readings included.
 
-    Rows are partitioned by (sensor, time bucket). Each bucket also receives copies of
-    the readings of the buckets its windows reach back into (a halo), so every window
-    is computed within one partition and a busy sensor is spread over many tasks.
+    Time is cut into buckets (one hour by default; the window must be a whole number k
+    of buckets). For a reading at t in bucket b the window is: the readings of bucket
+    b - k later than t - window, all of buckets b - k + 1 .. b - 1, and the readings of
+    bucket b up to t. The middle part comes from per-(sensor, bucket) sums, windowed over
+    the small per-sensor bucket table. The two edge parts come from one pass over each
+    (sensor, bucket) partition holding the bucket's own readings plus the readings of
+    bucket b - k shifted forward by the window. Each reading is shuffled twice at most,
+    no join is needed, and a busy sensor is spread over one task per bucket.
     """
-    halo_buckets = -(-window_micros // bucket_micros)
+    if window_micros % bucket_micros:
+        raise ValueError("the window must be a whole number of buckets")
+    k = window_micros // bucket_micros
     t = F.unix_micros("timestamp")
-    rows = silver.select("bronze_record_id", "sensor_id", "timestamp", "reading_value", t.alias("_t")).withColumn(
-        "_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)).cast("bigint")
+    rows = silver.select("bronze_record_id", "sensor_id", "timestamp", "reading_value").withColumns(
+        {"_t": t, "_b": F.floor(t / F.lit(bucket_micros)).cast("bigint")}
     )
-    copies = [rows.withColumn("_own", F.lit(True))]
-    for i in range(1, halo_buckets + 1):
-        copies.append(rows.withColumn("_bucket", F.col("_bucket") + F.lit(i)).withColumn("_own", F.lit(False)))
-    spread = copies[0]
-    for c in copies[1:]:
-        spread = spread.unionByName(c)
-    w = Window.partitionBy("sensor_id", "_bucket").orderBy("_t").rangeBetween(-(window_micros - 1), 0)
+    v = F.col("reading_value")
+    sums = rows.groupBy("sensor_id", "_b").agg(F.sum(v).alias("_s"), F.count(v).alias("_c"))
+    between = Window.partitionBy("sensor_id").orderBy("_b").rangeBetween(-(k - 1), -1)
+    carry = sums.select(
+        "sensor_id",
+        "_b",
+        F.coalesce(F.sum("_s").over(between), F.lit(0.0)).alias("_carry_s"),
+        F.coalesce(F.sum("_c").over(between), F.lit(0)).alias("_carry_c"),
+    )
+
+    def part(df: DataFrame, kind: str) -> DataFrame:
+        return df.select(
+            "sensor_id",
+            "_b",
+            F.lit(kind).alias("_kind"),
+            *[F.col(c) for c in ("_t", "bronze_record_id", "timestamp", "reading_value")],
+            F.lit(None).cast("double").alias("_carry_s"),
+            F.lit(None).cast("bigint").alias("_carry_c"),
+        )
+
+    own = part(rows, "own")
+    shifted = part(
+        rows.withColumns({"_b": F.col("_b") + F.lit(k), "_t": F.col("_t") + F.lit(window_micros)}), "shifted"
+    )
+    carried = carry.select(
+        "sensor_id",
+        "_b",
+        F.lit("carry").alias("_kind"),
+        F.lit(None).cast("bigint").alias("_t"),
+        F.lit(None).cast("bigint").alias("bronze_record_id"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("double").alias("reading_value"),
+        "_carry_s",
+        "_carry_c",
+    )
+    spread = own.unionByName(shifted).unionByName(carried)
+    kind = F.col("_kind")
+    upto = Window.partitionBy("sensor_id", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("sensor_id", "_b")
+    own_v = F.when(kind == "own", v)
+    shifted_v = F.when(kind == "shifted", v)
+    own_s = F.coalesce(F.sum(own_v).over(upto), F.lit(0.0))
+    own_c = F.count(own_v).over(upto)
+    late_s = F.coalesce(F.sum(shifted_v).over(whole), F.lit(0.0)) - F.coalesce(F.sum(shifted_v).over(upto), F.lit(0.0))
+    late_c = F.count(shifted_v).over(whole) - F.count(shifted_v).over(upto)
+    carry_s = F.coalesce(F.max("_carry_s").over(whole), F.lit(0.0))
+    carry_c = F.coalesce(F.max("_carry_c").over(whole), F.lit(0))
+    total_s = own_s + late_s + carry_s
+    total_c = (own_c + late_c + carry_c).cast("bigint")
     return (
-        spread.withColumns(
-            {"rolling_avg": F.avg("reading_value").over(w), "rolling_count": F.count("reading_value").over(w)}
+        spread.withColumns({"_total_s": total_s, "_total_c": total_c})
+        .filter(kind == "own")
+        .select(
+            "bronze_record_id",
+            "sensor_id",
+            "timestamp",
+            "reading_value",
+            F.when(F.col("_total_c") > 0, F.col("_total_s") / F.col("_total_c")).alias("rolling_avg"),
+            F.col("_total_c").alias("rolling_count"),
         )
-        .filter(F.col("_own"))
-        .select("bronze_record_id", "sensor_id", "timestamp", "reading_value", "rolling_avg", "rolling_count")
     )
 
 
-def silence_gaps(silver: DataFrame, min_gap_micros: int = 6 * MICROS_PER_HOUR, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+def silence_gaps(
+    silver: DataFrame, min_gap_micros: int = 6 * MICROS_PER_HOUR, bucket_micros: int = MICROS_PER_HOUR
+) -> DataFrame:
     """Consecutive distinct reading times of a sensor more than ``min_gap`` apart.
 
-    Times are split into (sensor, day) buckets: gaps inside a bucket come from a window
+    Times are split into (sensor, hour) buckets: gaps inside a bucket come from a window
     over that bucket; gaps spanning buckets pair a bucket's first time with the previous
-    non-empty bucket's last time, found by a window over the small per-bucket table.
+    non-empty bucket's last time, found by a window over the small per-bucket table. No
+    task holds more than one hour of one sensor's readings.
     """
     t = F.unix_micros("timestamp")
     times = (
