@@ -39,9 +39,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Raises if the session has none: a machine-local fallback would lose data when an
     executor is lost.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is stable across applications; the SparkContext's own
+    # checkpoint directory is a per-application subfolder of it.
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
@@ -50,12 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder for stored tables: ``sensorhouse.warehouse`` if set, else a
-    ``sensorhouse`` folder inside the checkpoint directory."""
+    """Root folder for stored tables: ``sensorhouse.warehouse`` if set, else a folder
+    inside the checkpoint directory named after this library version, so tables and
+    stream checkpoints written by an older version are never resumed by a newer one."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_root(spark) + "/sensorhouse"
+    from sensorhouse import __version__
+
+    return f"{checkpoint_root(spark)}/sensorhouse/v{__version__}"
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
