@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
-from sensorhouse.session import use_timestamp_statistics
+from sensorhouse.session import materialize, use_timestamp_statistics
 from sensorhouse.sources.tables import read_table
 
 
@@ -149,7 +149,7 @@ def cluster_table(
     n_buckets = 1 << bits
     # The input is read several times (count, samples, rewrite): materialise it once in
     # the checkpoint directory so upstream work is not repeated.
-    base = df.checkpoint()
+    base = materialize(df)
     total = base.count()
     keyed = base.withColumn(
         "_z", _bit_interleave([_range_buckets(base, c, n_buckets, total) for c in columns], bits)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorhouse.operators.combine import with_totals
+from sensorhouse.session import materialize
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -130,7 +131,8 @@ def sigma_clipped_stats(
     runs until no group changes.
     """
     g = list(group_cols)
-    base = rows.select(*g, F.col(value).alias("_x")).filter(F.col("_x").isNotNull()).checkpoint()
+    base = rows.select(*g, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
+    base = materialize(base)
 
     def stats_within(bounds: DataFrame | None) -> DataFrame:
         data = base
@@ -153,7 +155,8 @@ def sigma_clipped_stats(
         F.lit(float("inf")).alias("_hi"),
         F.lit(0).alias("iterations"),
         F.lit(True).alias("_active"),
-    ).checkpoint()
+    )
+    state = materialize(state)
     while True:
         # Interval of this pass for groups still clipping.
         clip = F.col("_active") & F.col("_s").isNotNull()
@@ -178,7 +181,7 @@ def sigma_clipped_stats(
             (F.col("_active") & (removed > 0) & (F.coalesce("_n2", F.lit(0)) >= F.lit(min_remaining))).alias("_active"),
             removed.alias("_removed"),
         ).withColumnsRenamed({"_m2": "_m", "_s2": "_s"})
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt)
         if nxt.filter(F.col("_removed") > 0).isEmpty():
             state = nxt
             break

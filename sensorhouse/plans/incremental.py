@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorhouse.operators import cleaning, incremental
 from sensorhouse.plans.common import load, run_time, store
 from sensorhouse.plans.sensor import sensor_bronze
+from sensorhouse.session import materialize
 from sensorhouse.sources.tables import overwrite_partitions, read_table, replace_table
 
 SILVER_KEYS = ("sensor_id", "timestamp")
@@ -44,13 +45,14 @@ def upsert_load(spark: SparkSession, path: str, load_bronze: DataFrame, now: dat
     Upserting the same load twice leaves the same rows.
     """
     source = latest_cleaned(load_bronze, now)
-    current = read_table(spark, path)
+    # Silver's schema is known, so the stored table is read without a footer scan.
+    current = read_table(spark, path, source.schema)
     touched = source.select("date").distinct()
     target = current.join(touched, "date", "left_semi")
     merged = incremental.upsert(target, source.select(*current.columns), SILVER_KEYS)
     # Materialise the merged partitions before overwriting them: the write must not
     # read the partitions it replaces.
-    overwrite_partitions(merged.checkpoint(), path, ("date",))
+    overwrite_partitions(materialize(merged), path, ("date",))
 
 
 def silver_incremental_merge(
@@ -69,7 +71,7 @@ def silver_incremental_merge(
     ]
     for batch in later:
         upsert_load(spark, path, bronze.filter(F.col("batch_id") == batch), now)
-    return read_table(spark, path).select(*MERGED_SILVER_COLUMNS)
+    return read_table(spark, path, initial.schema).select(*MERGED_SILVER_COLUMNS)
 
 
 def upsert_columns(spark: SparkSession, data_dir: str, split_load: int = 20) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Conf key a deployment may set to choose where jobs store their tables.
 WAREHOUSE_CONF = "sensorhouse.warehouse"
@@ -74,3 +75,17 @@ def new_run_path(spark: SparkSession, name: str) -> str:
 def utc_now() -> datetime:
     """Current time as a timezone-aware UTC datetime."""
     return datetime.now(timezone.utc)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint directory and return it with its lineage cut.
+
+    A reliable checkpoint runs one job to evaluate the rows and another to write them;
+    keeping the rows cached in between means the plan is computed once. The cache is
+    dropped as soon as the files are written.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
