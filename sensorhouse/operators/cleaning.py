@@ -74,9 +74,23 @@ def _ts_literal(now: datetime | None) -> Column:
 # ---------------------------------------------------------------- sensor profile steps
 
 
-def parse_timestamps(df: DataFrame, column: str = "timestamp") -> DataFrame:
-    """Replace ISO text with a timestamp and drop rows whose text is NULL or unparseable."""
-    return df.withColumn(column, parse_iso_utc(column)).filter(F.col(column).isNotNull())
+def parse_timestamps(df: DataFrame, column: str = "timestamp", on_error: str = "drop") -> DataFrame:
+    """Replace ISO text with a timestamp.
+
+    ``on_error="drop"`` drops rows whose text is NULL or unparseable (the sensor rule);
+    ``on_error="fail"`` keeps NULL text as NULL and fails the job on unparseable text
+    (the device rule).
+    """
+    if on_error == "drop":
+        return df.withColumn(column, parse_iso_utc(column)).filter(F.col(column).isNotNull())
+    if on_error == "fail":
+        return df.withColumn(column, parse_iso_utc_or_fail(column))
+    raise ValueError("on_error must be 'drop' or 'fail'")
+
+
+def normalize_ids(df: DataFrame, column: str = "sensor_id") -> DataFrame:
+    """Upper-case ids and strip leading and trailing spaces (tabs are kept)."""
+    return df.withColumn(column, normalize_id(column))
 
 
 def drop_missing_keys(df: DataFrame, columns=SENSOR_RULES.required_columns) -> DataFrame:
@@ -156,7 +170,7 @@ def sensor_silver(
 
 def finish_sensor_silver(df: DataFrame, now: datetime | None, rules: SensorRules = SENSOR_RULES) -> DataFrame:
     """Row-local silver steps after deduplication: normalise, fill, flag, score, stamp."""
-    df = df.withColumn("sensor_id", normalize_id("sensor_id"))
+    df = normalize_ids(df, "sensor_id")
     df = fill_defaults(df, rules.defaults)
     df = flag_anomalies(df, rules)
     df = score_quality(df, rules)
@@ -235,7 +249,7 @@ def device_silver(bronze: DataFrame, now: datetime | None = None, rules: DeviceR
     df = dedup_exact(df)
     df = flag_quality(df, rules)
     df = flag_low_battery(df, rules)
-    df = df.withColumn("timestamp", parse_iso_utc_or_fail("timestamp"))
+    df = parse_timestamps(df, "timestamp", on_error="fail")
     df = add_time_features(df, "timestamp")
     df = df.withColumn("processing_timestamp", _ts_literal(now))
     return df.select(*DEVICE_SILVER_COLUMNS)

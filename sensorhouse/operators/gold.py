@@ -299,6 +299,15 @@ def device_health(silver: DataFrame, now: datetime | None = None) -> DataFrame:
     return classify_device_status(agg).withColumn("created_at", _stamp(now))
 
 
+def location_quality(silver: DataFrame) -> DataFrame:
+    """Per location over all its rows: the percentage flagged VALID (unrounded)."""
+    return (
+        silver.filter(F.col("location").isNotNull())
+        .groupBy("location")
+        .agg(pct(F.count_if(F.col("quality_flag") == F.lit("VALID")), F.count(F.lit(1))).alias("data_quality_pct"))
+    )
+
+
 def location_performance(silver: DataFrame, now: datetime | None = None) -> DataFrame:
     """Per location with at least one VALID row: device and reading performance over its
     VALID rows and the valid-row percentage over all its rows.

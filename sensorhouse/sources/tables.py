@@ -59,6 +59,31 @@ def replace_table(
     _writer(df, "overwrite", partition_by, max_records_per_file).parquet(path)
 
 
+def write_table(
+    df: DataFrame,
+    path: str,
+    mode: str = "append",
+    partition_by: Sequence[str] | None = None,
+    max_records_per_file: int | None = None,
+) -> None:
+    """Write a table in ``mode`` (``append``, ``overwrite``, ``error`` or ``ignore``),
+    partitioned or not, as Snappy-compressed Parquet."""
+    _writer(df, mode, partition_by, max_records_per_file).parquet(path)
+
+
+def append_bronze(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one load in bronze under its load number.
+
+    Bronze is partitioned by ingestion date and load, and the load's partitions are
+    written with dynamic overwrite, so storing the same load again replaces it instead
+    of adding a second copy.
+    """
+    rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if "ingestion_date" not in rows.columns:
+        rows = rows.withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
+    overwrite_partitions(rows, path, ("ingestion_date", "batch_id"))
+
+
 def append_table(
     df: DataFrame,
     path: str,

@@ -33,3 +33,26 @@ def test_matches_expected_sql(spark, small, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd, job, sql, ordered):
     assert_matches(job(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_location_quality_matches_performance(spark, small):
+    from sensorhouse.operators import gold
+
+    silver = device.device_silver_frame(spark, small)
+    quality = {r.location: r.data_quality_pct for r in gold.location_quality(silver).collect()}
+    perf = {r.location: r.data_quality_pct for r in gold.location_performance(silver).collect()}
+    assert set(perf) <= set(quality)
+    assert all(abs(perf[k] - quality[k]) < 1e-9 for k in perf)
+
+
+def test_unparseable_device_time_fails_the_job(spark):
+    import pytest as _pytest
+
+    from sensorhouse.operators import cleaning
+
+    # Made-up rows: one good time text, one broken.
+    df = spark.createDataFrame([("2025-03-01T00:00:00",), (None,), ("2025-03-01 12:00:00.5",)], "timestamp string")
+    assert cleaning.parse_timestamps(df, on_error="fail").filter("timestamp is null").count() == 1
+    bad = spark.createDataFrame([("not-a-time",)], "timestamp string")
+    with _pytest.raises(Exception):
+        cleaning.parse_timestamps(bad, on_error="fail").collect()

@@ -92,7 +92,7 @@ def test_device_ingest_fails_on_malformed_line_and_empty_folder(spark, tmp_path)
     good = {"device_id": "DEV00000001", "sensor_type": "light", "reading_value": float("nan"), "unit": "lux",
             "timestamp": "2025-03-01T00:00:00", "firmware_version": "1.0.0"}
     # Made-up device lines; the second file holds a broken line.
-    (folder / "a.json").write_text(json.dumps(good).replace('"reading_value": NaN', '"reading_value": NaN') + "\n")
+    (folder / "a.json").write_text(json.dumps(good) + "\n")
     out = ingest_device_files(spark, str(folder), str(tmp_path / "bronze"), datetime(2025, 3, 1, tzinfo=timezone.utc))
     row = out["bronze"].first()
     assert math.isnan(row.reading_value) and row.source_file == "a.json" and row.location is None
@@ -191,3 +191,18 @@ def test_schema_evolution_needs_opt_in(spark):
     append_evolving(late, path, merge_schema=True)
     got = sorted(map(tuple, read_evolved(spark, path).select("record_id", "batch_id", "corrupted_field").collect()))
     assert got == [(1, 1, None), (2, 11, "x")]
+
+
+def test_append_bronze_replaces_a_repeated_load(spark):
+    from sensorhouse.operators.lineage import add_lineage
+    from sensorhouse.sources.tables import append_bronze
+
+    path = os.path.join(scratch(), "bronze")
+    rows = spark.createDataFrame([(f"S{i}", 1.0 * i) for i in range(4)], "sensor_id string, reading_value double")
+    load1 = add_lineage(rows, datetime(2025, 3, 2, 2, tzinfo=timezone.utc), source_file=None)
+    load2 = add_lineage(rows.limit(2), datetime(2025, 3, 3, 2, tzinfo=timezone.utc), source_file=None)
+    append_bronze(load1, path, 1)
+    append_bronze(load2, path, 2)
+    append_bronze(load1, path, 1)
+    counts = {r.batch_id: r["count"] for r in read_table(spark, path).groupBy("batch_id").count().collect()}
+    assert counts == {1: 4, 2: 2}
