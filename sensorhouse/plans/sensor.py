@@ -14,15 +14,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorhouse import rules
+from sensorhouse.functions import expressions
 from sensorhouse.operators import cleaning, gold, profiling, reports
 from sensorhouse.operators.layout import cluster_within_partitions
 from sensorhouse.operators.quality import silver_quality_gate
 from sensorhouse.plans.common import load, run_time, store
+from sensorhouse.sources.materialized import fingerprint, stored_or_built, write_marker
 from sensorhouse.sources.tables import WriteVerificationError, read_table, replace_counted, write_and_verify
 
 log = logging.getLogger(__name__)
 
 SILVER_PARTITIONS = ("date", "sensor_type")
+# Code whose change invalidates stored silver.
+SILVER_CODE = (cleaning, rules, expressions)
 GOLD_PARTITIONS = ("date",)
 
 
@@ -31,11 +36,38 @@ def sensor_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.bronze_from_readings(load(spark, data_dir, "sensor_readings"))
 
 
-def sensor_silver_frame(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+def computed_sensor_silver(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Silver computed from bronze, lazily (nothing is stored)."""
     return cleaning.sensor_silver(sensor_bronze(spark, data_dir), run_time(now))
 
 
+def _silver_digest(spark: SparkSession, data_dir: str) -> str:
+    return fingerprint(spark, [input_path(data_dir, "sensor_readings")], SILVER_CODE)
+
+
+def sensor_silver_frame(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """Sensor silver for the input folder, as stored by :func:`sensor_silver_build`.
+
+    The stored table is reused while the raw input and the refinement code are
+    unchanged; otherwise it is rebuilt and stored first. Jobs reading silver therefore
+    share one cleaning pass instead of each repeating the deduplication shuffle.
+    """
+    path = store(spark, data_dir, "silver", "sensor_silver")
+    computed = computed_sensor_silver(spark, data_dir, now)
+    return stored_or_built(
+        spark,
+        path,
+        _silver_digest(spark, data_dir),
+        lambda: store_silver(computed, path),
+        computed.schema,
+        computed.columns,
+    )
+
+
+def input_path(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
 def daily_metrics_frame(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     return gold.daily_sensor_metrics(sensor_silver_frame(spark, data_dir, now), run_time(now))
 
@@ -63,9 +95,11 @@ def store_silver(silver: DataFrame, path: str) -> DataFrame:
 
 
 def sensor_silver_build(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
-    """Refine bronze sensor readings into stored silver and return it."""
-    silver = sensor_silver_frame(spark, data_dir, now)
-    return store_silver(silver, store(spark, data_dir, "silver", "sensor_silver"))
+    """Refine bronze sensor readings into stored silver (always rebuilt) and return it."""
+    path = store(spark, data_dir, "silver", "sensor_silver")
+    stored = store_silver(computed_sensor_silver(spark, data_dir, now), path)
+    write_marker(spark, path, _silver_digest(spark, data_dir))
+    return stored
 
 
 def sensor_daily_metrics(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
@@ -118,8 +152,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleansing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = sensor_bronze(spark, data_dir)
-    return reports.cleansing_funnel(bronze, cleaning.sensor_silver(bronze, run_time(None)))
+    return reports.cleansing_funnel(sensor_bronze(spark, data_dir), sensor_silver_frame(spark, data_dir))
 
 
 def sensor_silver_summary(spark: SparkSession, data_dir: str) -> DataFrame:

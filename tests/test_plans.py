@@ -32,7 +32,7 @@ def test_no_python_evaluation_in_core_plans(spark, tiny):
 
 
 def test_scan_reads_only_needed_columns_and_pushes_filters(spark, tiny):
-    text = plan_text(sensor.sensor_silver_summary(spark, tiny))
+    text = plan_text(reports.sensor_silver_summary(sensor.computed_sensor_silver(spark, tiny)))
     assert "corrupted_field" not in text and "source_file" not in text
     assert "PushedFilters: [IsNotNull(sensor_id), IsNotNull(sensor_type)]" in text
 

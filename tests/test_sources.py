@@ -206,3 +206,26 @@ def test_append_bronze_replaces_a_repeated_load(spark):
     append_bronze(load1, path, 1)
     counts = {r.batch_id: r["count"] for r in read_table(spark, path).groupBy("batch_id").count().collect()}
     assert counts == {1: 4, 2: 2}
+
+
+def test_stored_silver_is_reused_until_the_input_changes(spark, tiny):
+    import shutil
+
+    from sensorhouse.plans import sensor
+    from sensorhouse.plans.common import store
+    from sensorhouse.sources.materialized import read_marker
+
+    folder = scratch()
+    shutil.copy(os.path.join(tiny, "sensor_readings.parquet"), folder)
+    first = sensor.sensor_silver_frame(spark, folder).count()
+    path = store(spark, folder, "silver", "sensor_silver")
+    marker = read_marker(spark, path)
+    files = sorted(glob.glob(os.path.join(path, "date=*", "*", "*.parquet")))
+    mtimes = [os.path.getmtime(f) for f in files]
+    assert sensor.sensor_silver_frame(spark, folder).count() == first
+    assert [os.path.getmtime(f) for f in files] == mtimes and read_marker(spark, path) == marker
+    table = pq.read_table(os.path.join(folder, "sensor_readings.parquet"))
+    pq.write_table(table.slice(0, table.num_rows // 2), os.path.join(folder, "sensor_readings.parquet"))
+    rebuilt = sensor.sensor_silver_frame(spark, folder).count()
+    assert rebuilt < first and read_marker(spark, path) != marker
+    assert rebuilt == sensor.computed_sensor_silver(spark, folder).count()
