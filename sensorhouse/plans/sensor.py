@@ -54,7 +54,7 @@ def sensor_silver_frame(spark: SparkSession, data_dir: str, now: datetime | None
     """
     path = store(spark, data_dir, "silver", "sensor_silver")
     computed = computed_sensor_silver(spark, data_dir, now)
-    return stored_or_built(
+    stored = stored_or_built(
         spark,
         path,
         _silver_digest(spark, data_dir),
@@ -62,6 +62,14 @@ def sensor_silver_frame(spark: SparkSession, data_dir: str, now: datetime | None
         computed.schema,
         computed.columns,
     )
+    return restore_partition_values(stored)
+
+
+def restore_partition_values(silver: DataFrame) -> DataFrame:
+    """Undo the one lossy step of storing silver: a Hive-style partition value cannot be
+    an empty string, so an empty ``sensor_type`` reads back as NULL. Silver never holds
+    a NULL type (such rows are dropped), so NULL can only mean the empty string."""
+    return silver.withColumn("sensor_type", F.coalesce(F.col("sensor_type"), F.lit("")))
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -82,7 +90,7 @@ def store_silver(silver: DataFrame, path: str) -> DataFrame:
     gate is logged as a warning; the table stays written."""
     clustered = cluster_within_partitions(silver, SILVER_PARTITIONS, ("sensor_id", "timestamp"))
     written = replace_counted(clustered, path, SILVER_PARTITIONS)
-    stored = read_table(silver.sparkSession, path, silver.schema).select(*silver.columns)
+    stored = restore_partition_values(read_table(silver.sparkSession, path, silver.schema).select(*silver.columns))
     # The gate counts the stored rows anyway; its total doubles as the read-back check.
     gate = silver_quality_gate(stored).collect()
     read_back = gate[0]["total_count"] if gate else 0

@@ -229,3 +229,34 @@ def test_stored_silver_is_reused_until_the_input_changes(spark, tiny):
     rebuilt = sensor.sensor_silver_frame(spark, folder).count()
     assert rebuilt < first and read_marker(spark, path) != marker
     assert rebuilt == sensor.computed_sensor_silver(spark, folder).count()
+
+
+def test_stored_silver_keeps_empty_sensor_type(spark):
+    import pyarrow as pa
+
+    from sensorhouse.plans import sensor
+
+    folder = scratch()
+    # Made-up raw readings; one has an empty sensor type.
+    table = pa.table(
+        {
+            "sensor_id": ["A", "B"],
+            "sensor_type": ["", "temperature"],
+            "timestamp": ["2025-03-01T00:00:00", "2025-03-01T01:00:00"],
+            "reading_value": [1.0, 2.0],
+            "unit": ["u", "u"],
+            "status": ["NORMAL", "NORMAL"],
+            "location": ["x", "x"],
+            "battery_level": [50.0, 50.0],
+            "signal_strength": pa.array([3, 3], pa.int64()),
+            "corrupted_field": pa.array([None, None], pa.string()),
+            "source_file": ["f", "f"],
+            "ingestion_timestamp": pa.array([datetime(2025, 3, 2, tzinfo=timezone.utc)] * 2),
+            "batch_id": pa.array([1, 1], pa.int64()),
+            "record_id": pa.array([1, 2], pa.int64()),
+        }
+    )
+    pq.write_table(table, os.path.join(folder, "sensor_readings.parquet"))
+    built = sorted((r.sensor_id, r.sensor_type) for r in sensor.sensor_silver_build(spark, folder).collect())
+    reused = sorted((r.sensor_id, r.sensor_type) for r in sensor.sensor_silver_frame(spark, folder).collect())
+    assert built == reused == [("A", ""), ("B", "temperature")]
