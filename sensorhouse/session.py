@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
 import uuid
 from datetime import datetime, timezone
 
@@ -50,16 +53,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of this library's source files."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha256()
+    for folder, _dirs, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            path = os.path.join(folder, name)
+            h.update(os.path.relpath(path, package).encode())
+            with open(path, "rb") as fh:
+                h.update(fh.read())
+    return h.hexdigest()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder for stored tables: ``sensorhouse.warehouse`` if set, else a folder
-    inside the checkpoint directory named after this library version, so tables and
-    stream checkpoints written by an older version are never resumed by a newer one."""
+    inside the checkpoint directory named after this library's version and source
+    digest, so tables, load logs and stream checkpoints written by one build are never
+    resumed by another."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
     from sensorhouse import __version__
 
-    return f"{checkpoint_root(spark)}/sensorhouse/v{__version__}"
+    return f"{checkpoint_root(spark)}/sensorhouse/v{__version__}-{code_digest()[:12]}"
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
