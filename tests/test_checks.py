@@ -42,7 +42,7 @@ SCHEMA = "sensor_id string, timestamp string, reading_value double, sensor_type
 
 
 def demo(spark):
-    # Four readings with one NULL value and one repeated row.
+    # Four made-up readings with one NULL value and one repeated row.
     rows = [
         ("S1", "2025-03-01T00:00:00", 10.0, "temperature"),
         ("S1", "2025-03-01T00:00:00", 10.0, "temperature"),
