@@ -326,3 +326,14 @@ def battery_drain_forecast(silver: DataFrame, min_readings: int = 3) -> DataFram
     return per_sensor.filter(F.col("readings") >= min_readings).withColumn(
         "days_to_empty", F.when(slope < 0, F.col("last_battery") / (-slope))
     )
+
+
+def sensor_daily_uptime(silver: DataFrame) -> DataFrame:
+    """Per (date, sensor): readings, distinct hours with at least one reading, and the
+    share of the day's 24 hours covered. The distinct-hour count is a two-level
+    aggregate (by sensor-day-hour, then by sensor-day)."""
+    return (
+        silver.groupBy("date", "sensor_id")
+        .agg(F.count(F.lit(1)).alias("readings"), F.count_distinct("hour").alias("active_hours"))
+        .withColumn("uptime_pct", F.col("active_hours") / F.lit(24.0) * F.lit(100.0))
+    )

@@ -216,6 +216,11 @@ def battery_drain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.battery_drain_forecast(sensor_silver_frame(spark, data_dir))
 
 
+def sensor_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's hours in which a sensor sent at least one reading."""
+    return reports.sensor_daily_uptime(sensor_silver_frame(spark, data_dir))
+
+
 def silver_rows_with_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows that carry a reading, the input of the statistical jobs."""
     return sensor_silver_frame(spark, data_dir).filter(F.col("reading_value").isNotNull())

@@ -371,3 +371,13 @@ SELECT *, CASE WHEN drain_per_day < 0 THEN last_battery / (-drain_per_day) END A
 FROM g WHERE readings >= 3
 """
 )
+
+SENSOR_DAILY_UPTIME_SQL = (
+    "WITH "
+    + SENSOR_SILVER_CTE
+    + """
+SELECT date, sensor_id, count(*) AS readings, count(DISTINCT hour) AS active_hours,
+    count(DISTINCT hour) / 24.0 * 100.0 AS uptime_pct
+FROM silver GROUP BY date, sensor_id
+"""
+)

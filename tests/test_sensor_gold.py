@@ -30,6 +30,7 @@ CASES = [
     (sensor.value_distribution, sensor_sql.VALUE_DISTRIBUTION_SQL, True),
     (sensor.late_arrival_report, sensor_sql.LATE_ARRIVAL_REPORT_SQL, False),
     (sensor.battery_drain_forecast, sensor_sql.BATTERY_DRAIN_FORECAST_SQL, False),
+    (sensor.sensor_daily_uptime, sensor_sql.SENSOR_DAILY_UPTIME_SQL, False),
 ]
 
 
