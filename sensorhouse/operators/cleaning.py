@@ -153,22 +153,27 @@ def sensor_silver(
     now: datetime | None = None,
     rules: SensorRules = SENSOR_RULES,
     normalize_first: bool = False,
+    per: tuple = (),
 ) -> DataFrame:
     """Refine bronze sensor rows into the 20 silver columns.
 
     Among rows equal in raw ``sensor_id`` and parsed instant, the row of the latest load
     wins, then the highest ``bronze_record_id``. Ids are normalised after that step unless
     ``normalize_first`` is set, in which case padded and lower-case spellings collapse too.
+    With ``per`` (for example ``("batch_id",)``) the rule applies within each value of
+    those columns, as if each were cleaned alone, and the columns are kept.
     """
     df = parse_timestamps(bronze, "timestamp")
     df = drop_missing_keys(df, rules.required_columns)
     if normalize_first:
         df = df.withColumn("sensor_id", normalize_id("sensor_id"))
-    df = dedup_latest(df, ["sensor_id", "timestamp"], ["ingestion_timestamp", "bronze_record_id"])
-    return finish_sensor_silver(df, now, rules)
+    df = dedup_latest(df, [*per, "sensor_id", "timestamp"], ["ingestion_timestamp", "bronze_record_id"])
+    return finish_sensor_silver(df, now, rules, keep=per)
 
 
-def finish_sensor_silver(df: DataFrame, now: datetime | None, rules: SensorRules = SENSOR_RULES) -> DataFrame:
+def finish_sensor_silver(
+    df: DataFrame, now: datetime | None, rules: SensorRules = SENSOR_RULES, keep: tuple = ()
+) -> DataFrame:
     """Row-local silver steps after deduplication: normalise, fill, flag, score, stamp."""
     df = normalize_ids(df, "sensor_id")
     df = fill_defaults(df, rules.defaults)
@@ -181,7 +186,7 @@ def finish_sensor_silver(df: DataFrame, now: datetime | None, rules: SensorRules
             "silver_record_id": F.monotonically_increasing_id(),
         }
     )
-    return df.select(*SENSOR_SILVER_COLUMNS)
+    return df.select(*SENSOR_SILVER_COLUMNS, *keep)
 
 
 def bronze_from_readings(readings: DataFrame) -> DataFrame:

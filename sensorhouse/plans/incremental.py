@@ -31,20 +31,25 @@ MERGED_SILVER_COLUMNS = [
 ]
 
 
-def latest_cleaned(bronze: DataFrame, now: datetime) -> DataFrame:
+def latest_cleaned(bronze: DataFrame, now: datetime, per: tuple = ()) -> DataFrame:
     """Bronze rows cleaned by the silver rules, one per normalised (sensor, instant):
-    the highest bronze record id."""
-    return incremental.latest_per_key(cleaning.sensor_silver(bronze, now), SILVER_KEYS, ("bronze_record_id",))
+    the highest bronze record id. With ``per``, within each value of those columns."""
+    silver = cleaning.sensor_silver(bronze, now, per=per)
+    return incremental.latest_per_key(silver, [*per, *SILVER_KEYS], ("bronze_record_id",))
 
 
 def upsert_load(spark: SparkSession, path: str, load_bronze: DataFrame, now: datetime) -> None:
-    """Upsert one load into stored silver (partitioned by date).
+    """Upsert one load into stored silver (partitioned by date)."""
+    merge_cleaned_load(spark, path, latest_cleaned(load_bronze, now))
+
+
+def merge_cleaned_load(spark: SparkSession, path: str, source: DataFrame) -> None:
+    """Upsert one cleaned load (one row per key) into stored silver.
 
     A key fixes its reading time and so its date, so only the date partitions the load
     touches are read, merged and rewritten; other partitions are left as they are.
     Upserting the same load twice leaves the same rows.
     """
-    source = latest_cleaned(load_bronze, now)
     # Silver's schema is known, so the stored table is read without a footer scan.
     current = read_table(spark, path, source.schema)
     touched = source.select("date").distinct()
@@ -65,12 +70,12 @@ def silver_incremental_merge(
     path = store(spark, data_dir, "silver", "sensor_silver_merged")
     initial = cleaning.sensor_silver(bronze.filter(F.col("batch_id") <= initial_loads), now)
     replace_table(initial, path, ("date",))
-    later = [
-        r["batch_id"]
-        for r in bronze.filter(F.col("batch_id") > initial_loads).select("batch_id").distinct().orderBy("batch_id").collect()
-    ]
+    # Every later load cleaned on its own, all in one distributed pass (the load number is
+    # part of every dedup key), stored once; then the loads are merged one by one in order.
+    cleaned = materialize(latest_cleaned(bronze.filter(F.col("batch_id") > initial_loads), now, per=("batch_id",)))
+    later = [r["batch_id"] for r in cleaned.select("batch_id").distinct().orderBy("batch_id").collect()]
     for batch in later:
-        upsert_load(spark, path, bronze.filter(F.col("batch_id") == batch), now)
+        merge_cleaned_load(spark, path, cleaned.filter(F.col("batch_id") == batch).drop("batch_id"))
     return read_table(spark, path, initial.schema).select(*MERGED_SILVER_COLUMNS)
 
 
