@@ -129,3 +129,22 @@ def test_dedup_and_upsert_are_idempotent(spark, rows):
     second = incremental.upsert(first, source, keys)
     cols = ["sensor_id", "timestamp", "bronze_record_id"]
     assert _key(first, cols) == _key(second, cols)
+
+
+def test_skew_safety_shapes(spark, tiny):
+    silver = sensor.computed_sensor_silver(spark, tiny)
+    text = silver._jdf.queryExecution().executedPlan().toString()
+    # The keep-latest rule limits each key on the map side before the shuffle.
+    assert "WindowGroupLimit" in text and "Partial" in text
+    rolling = plan_text(statistics.rolling_average(silver))
+    assert "Join" not in rolling
+    for df in (
+        statistics.rolling_average(silver),
+        statistics.silence_gaps(silver),
+        statistics.zscore_anomalies(silver),
+        gold.daily_sensor_metrics(silver),
+        reports.cleansing_funnel(sensor.sensor_bronze(spark, tiny), silver),
+        device.device_health_frame(spark, tiny),
+    ):
+        text = plan_text(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
