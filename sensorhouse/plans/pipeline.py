@@ -22,6 +22,7 @@ from sensorhouse.operators import cleaning, gold, profiling
 from sensorhouse.operators.lineage import add_lineage
 from sensorhouse.plans.sensor import GOLD_PARTITIONS, store_silver
 from sensorhouse.rules import DEVICE_RAW_SCHEMA, SENSOR_LANDING_SCHEMA
+from sensorhouse.session import use_utc
 from sensorhouse.sources.landing import read_json_array, read_json_lines
 from sensorhouse.sources.tables import (
     append_table,
@@ -67,6 +68,7 @@ def ingest_sensor_loads(
     NULL counts of sensor_id, sensor_type and timestamp, and the rows repeating a raw
     (sensor_id, timestamp) key.
     """
+    use_utc(spark)
     done = stored_loads(spark, bronze_path)
     pending = sorted(b for b in load_times if b not in done)
     if not pending:
@@ -158,6 +160,7 @@ def ingest_device_files(spark: SparkSession, folder: str, bronze_path: str, now:
     """Load every JSON Lines file of ``folder`` into device bronze (replaced), failing on
     a malformed line or an empty folder, and profile the load: NULLs per column that has
     any, exact duplicate rows and reading statistics per type."""
+    use_utc(spark)
     raw = read_json_lines(spark, folder, DEVICE_RAW_SCHEMA)
     bronze = add_lineage(raw, now, source_file="name").select(
         *[f.name for f in DEVICE_RAW_SCHEMA.fields], "ingestion_timestamp", "source_file", "ingestion_date"
