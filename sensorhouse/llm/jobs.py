@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.llm import exact_dedup, mixing, packing, quality, simhash
+from sensorhouse.llm import exact_dedup, language, mixing, packing, pages, passages, phrases, private, quality, simhash
 from sensorhouse.llm.rows import held_out
 
 TOKENIZER = "word_bpe_49k.json"
@@ -23,6 +23,17 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    return passages.without_repeats(read(spark, data_dir, "documents"), texts=False).drop("kept_text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, with weights learned from pages that mark their article."""
+    html = read(spark, data_dir, "pages")
+    return pages.extract(html, pages.learn_weights(html))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces placed in sequences of at most 4096 tokens."""
     return packing.pack(packing.token_pieces(read(spark, data_dir, "documents"), tokenizer_file()))
@@ -33,6 +44,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=3, max_bits=2)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = private.personal_data(read(spark, data_dir, "documents"))
+    counts = [f"n_{kind}" for kind in private.KINDS]
+    digest = F.sha2(private.shown("base").cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), private.shown("spans").alias("spans"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     mix = mixing.mix(read(spark, data_dir, "documents"), weights=(5, 2, 1), max_repeat=3, carry=["doc_id"])
@@ -53,6 +72,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrase fingerprints of every document and of its edited text."""
+    return phrases.phrase_fingerprints(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from documents not held out."""
+    docs = read(spark, data_dir, "documents")
+    found = language.identify(docs, language.train(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal up to white space."""
     return exact_dedup.duplicate_groups(read(spark, data_dir, "documents"))

@@ -29,6 +29,8 @@ HASH_SEED = 42
 # Shingles hashed and node pairs walked at a time; bounds memory, not the work done.
 CHUNK = 1 << 16
 FRONTIER = 1 << 19
+# Trie levels always walked by Spark, so that the subtrees keep many tasks busy.
+LEAST_DEPTH = 5
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -139,7 +141,7 @@ def near_links(distinct: DataFrame, max_bits: int, per_subtree: int) -> DataFram
     n = counts["n"]
     balance = [abs((counts[f"b{i}"] or 0) * 2 - n) for i in range(BITS)]
     order = sorted(range(BITS), key=lambda i: (balance[i], i))
-    depth = min(32, max(0, int(np.ceil(np.log2(max(n, 1) / per_subtree)))))
+    depth = min(32, max(LEAST_DEPTH, int(np.ceil(np.log2(max(n, 1) / per_subtree)))))
     flips = [sum(1 << b for b in some) for k in range(max_bits + 1) for some in combinations(range(depth), k)]
 
     def reorder(fps: np.ndarray, back: bool = False) -> np.ndarray:
@@ -153,7 +155,7 @@ def near_links(distinct: DataFrame, max_bits: int, per_subtree: int) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK):
                 keys = reorder(batch.column(0)[at : at + CHUNK].to_numpy(zero_copy_only=False).view(np.uint64))
-                top = (keys >> np.uint64(BITS - depth)).astype(np.int64) if depth else np.zeros(len(keys), np.int64)
+                top = (keys >> np.uint64(BITS - depth)).astype(np.int64)
                 for flip in flips:
                     other = top ^ flip
                     columns = [np.minimum(top, other), np.maximum(top, other), keys.view(np.int64)]
@@ -194,7 +196,7 @@ def near_duplicates(
     """
     rows = materialize(fingerprints(docs, shingle, doc_id, text))
     distinct = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    roots = materialize(component_roots(near_links(distinct, max_bits, per_subtree)))
+    roots = materialize(component_roots(materialize(near_links(distinct, max_bits, per_subtree))))
     found = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root")
     )
