@@ -29,6 +29,8 @@ ANCHOR = 5
 # Anchors in more documents than this get one group per whole window.
 GROUP = 50_000
 REMEMBERED = 700_000
+# Stands for a NULL id in comparisons.
+NO_ID = (1 << 63) - 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,9 +79,9 @@ def without_repeats(
     NULL counts as empty, a NULL id as larger than all others; rows that share an id never
     remove from each other. An empty table gives an empty result.
     """
+    # Texts are joined twice on the same columns, so that Spark shuffles them once.
     rows = docs.select(
-        F.col(f"`{doc_id}`").cast("long").alias("doc_id"),
-        F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+        F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(NO_ID)).alias("id"),
         F.xxhash64(text_of(f"`{text}`")).alias("digest"),
         text_of(f"`{text}`").alias("text"),
     )
@@ -139,7 +141,7 @@ def without_repeats(
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], ["id", "digest", "start", "repeated"])
 
     keys = ["id", "digest"]
-    suffixes = rows.drop("doc_id").join(shared, keys).select("id", "digest", "text", "small", "large")
+    suffixes = rows.join(shared, keys).select("id", "digest", "text", "small", "large")
     suffixes = suffixes.mapInArrow(cut, "part long, id long, digest long, start int, words binary")
     removed = (
         suffixes.repartition("part").sortWithinPartitions("part", "id")
@@ -168,5 +170,5 @@ def without_repeats(
             columns = list(zip(*out)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    joined = rows.join(removed, keys, "left").select("doc_id", "text", "starts", "repeated")
+    joined = rows.join(removed, keys, "left").select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "text", "starts", "repeated")
     return joined.mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
