@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # ISO-8601 reading time: date, 'T' or space, HH:MM:SS, optional fraction, optional
 # 'Z' or +-HH:MM offset. Anything else (epoch digits, bare years, glued date and
 # time) is rejected before Spark's lenient parser sees it.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Zone-less ISO-8601 text, as device readings send it.
-ISO_LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+ISO_LOCAL_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
 
-from sensorhouse.session import materialize, use_timestamp_statistics
+from sensorhouse.session import use_timestamp_statistics
 from sensorhouse.sources.tables import read_table
 
 
@@ -86,6 +86,10 @@ def compact_table(
     return read_table(spark, out, df.schema).select(*data_cols)
 
 
+# With fewer ranges per column, a value at the edge of two would still admit too many files.
+LEAST_RANGES = 6
+
+
 def _bit_interleave(buckets: Sequence[Column], bits: int) -> Column:
     """Interleave the low ``bits`` bits of each bucket number into one Z-order key."""
     n = len(buckets)
@@ -138,28 +142,27 @@ def cluster_table(
     bits: int = 6,
     rows_per_file: int = 1_000_000,
 ) -> DataFrame:
-    """Rewrite rows at ``out`` in Z-order over ``columns``.
+    """Rewrite rows at ``out`` clustered over ``columns``.
 
-    Each column is mapped to an order-preserving bucket (quantiles of a bounded sample),
-    the bucket numbers are bit-interleaved into one key, and rows are range-partitioned
-    on that key into ``num_files`` files, each sorted by it. Every file then covers a
-    compact box of the column space, so a filter on any one column skips most files.
+    Each column is cut into ranges of about equal rows (quantiles of a bounded sample), at
+    least six of them, and every file holds the rows of one cell: one range of each column.
+    A filter on any one column therefore skips most files, also at a range's edge. Within a
+    file, rows are in Z-order, which narrows its row groups in all columns. ``df`` is read
+    several times (count, samples, rewrite), so it should be a stored table.
     """
     use_timestamp_statistics(spark)
-    n_buckets = 1 << bits
-    # The input is read several times (count, samples, rewrite): materialise it once in
-    # the checkpoint directory so upstream work is not repeated.
-    base = materialize(df)
-    total = base.count()
-    keyed = base.withColumn(
-        "_z", _bit_interleave([_range_buckets(base, c, n_buckets, total) for c in columns], bits)
-    )
-    if num_files is None:
-        num_files = max(16, math.ceil(total / rows_per_file))
+    total = df.count()
+    wanted = num_files or math.ceil(total / rows_per_file)
+    ranges = max(LEAST_RANGES, math.ceil(wanted ** (1 / len(columns))))
+    cell = F.lit(0)
+    for c in columns:
+        cell = cell * ranges + _range_buckets(df, c, ranges, total)
+    z = _bit_interleave([_range_buckets(df, c, 1 << bits, total) for c in columns], bits)
+    keyed = df.withColumns({"_cell": cell.cast("int"), "_z": z})
     (
-        keyed.repartitionByRange(num_files, "_z")
+        keyed.repartitionById(ranges ** len(columns), F.col("_cell"))
         .sortWithinPartitions("_z", *columns)
-        .drop("_z")
+        .drop("_cell", "_z")
         .write.mode("overwrite")
         .parquet(out)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -348,7 +348,8 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def format_violations(df: DataFrame, column: str, pattern: str, id_column: str) -> DataFrame:
     """Rows whose text does not match ``pattern`` as a whole; NULL is not a violation."""
-    anchored = pattern if pattern.startswith("^") else "^(?:" + pattern + ")$"
+    # Unlike $, \z does not allow a line break after the match.
+    anchored = f"^(?:{pattern})\\z"
     v = F.col(column)
     return df.filter(v.isNotNull() & ~v.rlike(anchored)).select(F.col(id_column), v.alias("value"))
 
@@ -359,9 +360,13 @@ def rule_violations(df: DataFrame, predicate: Column, columns: Sequence[str]) ->
 
 
 def validation_log_report(log: DataFrame, today: date) -> DataFrame:
-    """The log's results checked on ``today`` (UTC), newest first."""
+    """The log's results checked on ``today`` (UTC), newest first.
+
+    The day is a range of instants, so the scan can skip files by their statistics.
+    """
+    start = datetime(today.year, today.month, today.day, tzinfo=timezone.utc)
     return (
-        log.filter(F.to_date("check_timestamp") == F.lit(today))
+        log.filter((F.col("check_timestamp") >= start) & (F.col("check_timestamp") < start + timedelta(days=1)))
         .select("check_id", "layer", "table_name", "check_name", "passed", "check_timestamp")
         .orderBy(F.col("check_timestamp").desc())
     )

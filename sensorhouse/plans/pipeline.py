@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorhouse.operators import cleaning, gold, profiling
@@ -25,6 +25,7 @@ from sensorhouse.rules import DEVICE_RAW_SCHEMA, SENSOR_LANDING_SCHEMA
 from sensorhouse.session import use_utc
 from sensorhouse.sources.landing import read_json_array, read_json_lines
 from sensorhouse.sources.tables import (
+    WriteVerificationError,
     append_table,
     overwrite_partitions,
     read_table,
@@ -84,9 +85,11 @@ def ingest_sensor_loads(
             "bronze_record_id": F.monotonically_increasing_id(),
         }
     ).withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
-    overwrite_partitions(bronze.select(*SENSOR_BRONZE_COLUMNS), bronze_path, BRONZE_PARTITIONS)
+    rows = bronze.select(*SENSOR_BRONZE_COLUMNS)
+    counted = Observation()
+    overwrite_partitions(rows.observe(counted, F.count(F.lit(1)).alias("rows")), bronze_path, BRONZE_PARTITIONS)
 
-    written = read_table(spark, bronze_path).filter(F.col("batch_id").isin(pending))
+    written = read_table(spark, bronze_path, rows.schema).filter(F.col("batch_id").isin(pending))
     per_key = written.groupBy("batch_id", "sensor_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
     profile = (
         written.groupBy("batch_id")
@@ -105,10 +108,15 @@ def ingest_sensor_loads(
     )
     # One small row per pending load: materialise once for the check and the log.
     profile_rows = profile.collect()
-    profile = spark.createDataFrame(profile_rows, profile.schema)
-    missing = set(pending) - {r["batch_id"] for r in profile_rows}
-    if missing:
-        raise RuntimeError(f"loads {sorted(missing)} read back no rows")
+    sent, stored = int(counted.get.get("rows", 0)), sum(r["rows"] for r in profile_rows)
+    if sent != stored:
+        raise WriteVerificationError(f"{bronze_path}: wrote {sent} rows, read back {stored}")
+    # A load whose files hold no records is logged too, so that it is not tried again.
+    empty = sorted(set(pending) - {r["batch_id"] for r in profile_rows})
+    profile = spark.createDataFrame(
+        [tuple(r) for r in profile_rows] + [(b, load_times[b], *[0] * (len(profile.columns) - 2)) for b in empty],
+        profile.schema,
+    )
     append_table(profile, loads_log_path(bronze_path))
     return read_table(spark, loads_log_path(bronze_path))
 
@@ -167,12 +175,13 @@ def ingest_device_files(spark: SparkSession, folder: str, bronze_path: str, now:
     )
     stored = write_and_verify(bronze, bronze_path)
     nulls = profiling.null_profile(stored, "device_bronze").filter(F.col("null_count") > 0)
-    return {
-        "bronze": stored,
+    profile = {
         "null_profile": nulls,
         "duplicates": profiling.exact_duplicate_count(stored, "device_bronze"),
         "reading_stats": profiling.reading_stats_by_type(stored),
     }
+    # Each part is stored beside the table it describes.
+    return {"bronze": stored} | {name: write_and_verify(df, f"{bronze_path}_{name}") for name, df in profile.items()}
 
 
 DEVICE_GOLD = {

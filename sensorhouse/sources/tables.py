@@ -105,14 +105,8 @@ def overwrite_partitions(
     Rewriting a load whose partitions already exist therefore never duplicates it, which
     makes a restarted load idempotent.
     """
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        _writer(df, "overwrite", partition_by, max_records_per_file).parquet(path)
-    finally:
-        spark.conf.set(key, previous)
+    writer = _writer(df, "overwrite", partition_by, max_records_per_file)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -123,6 +117,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath.suffix("/_SUCCESS")))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when the folder at ``path`` holds committed files or partitions.
+
+    Unlike :func:`table_exists`, it also sees tables written by dynamic partition
+    overwrite only, which leaves no success marker.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and any(s.getPath().getName()[0] not in "._" for s in fs.listStatus(hpath))
+
+
 def count_rows(spark: SparkSession, path: str, schema: StructType | None = None) -> int:
     """Row count of a stored table (answered from Parquet footers)."""
     return read_table(spark, path, schema).agg(F.count(F.lit(1))).first()[0]

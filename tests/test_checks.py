@@ -128,3 +128,11 @@ def test_suite_from_config_and_summary(spark):
     assert summary.count() == 4 and summary.columns == [f.name for f in quality.CHECK_RESULT_SCHEMA.fields]
     empty = quality.validation_summary(spark, [])
     assert empty.count() == 0 and empty.columns[:2] == ["check_name", "column"]
+
+
+def test_format_rejects_a_trailing_line_break(spark):
+    from sensorhouse.operators import quality
+
+    rows = spark.createDataFrame([(1, "TMP-1"), (2, "TMP-1\n"), (3, None), (4, "x")], "id int, v string")
+    for pattern in ("TMP-[0-9]", "^TMP-[0-9]$"):
+        assert sorted(r.id for r in quality.format_violations(rows, "v", pattern, "id").collect()) == [2, 4]

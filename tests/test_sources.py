@@ -216,7 +216,7 @@ def test_stored_silver_is_reused_until_the_input_changes(spark, tiny):
     from sensorhouse.sources.materialized import read_marker
 
     folder = scratch()
-    shutil.copy(os.path.join(tiny, "sensor_readings.parquet"), folder)
+    shutil.copyfile(os.path.join(tiny, "sensor_readings.parquet"), os.path.join(folder, "sensor_readings.parquet"))
     first = sensor.sensor_silver_frame(spark, folder).count()
     path = store(spark, folder, "silver", "sensor_silver")
     marker = read_marker(spark, path)
@@ -260,3 +260,47 @@ def test_stored_silver_keeps_empty_sensor_type(spark):
     built = sorted((r.sensor_id, r.sensor_type) for r in sensor.sensor_silver_build(spark, folder).collect())
     reused = sorted((r.sensor_id, r.sensor_type) for r in sensor.sensor_silver_frame(spark, folder).collect())
     assert built == reused == [("A", ""), ("B", "temperature")]
+
+
+@pytest.mark.parametrize("fmt", ["json", "csv"])
+def test_exports_read_back_unchanged(spark, fmt):
+    from sensorhouse.sources import export
+
+    # Made-up rows with padded text and microsecond times.
+    at = datetime(2025, 3, 2, 1, 2, 3, 456789)
+    df = spark.createDataFrame([(" a ", at), ("\tb", at), ("c,\"d\"\ne", None), (None, at)], "id string, at timestamp")
+    path = scratch() + "/out"
+    counts = export.export_json(df, path, 2) if fmt == "json" else export.export_csv(df, path)
+    assert sum(r.rows for r in counts.collect()) == 4
+    options = export.CSV_READ_OPTIONS if fmt == "csv" else {}
+    back = spark.read.schema(df.schema).options(**options).format(fmt).load(path)
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
+def test_empty_load_is_logged_and_not_retried(spark):
+    from sensorhouse.plans.pipeline import ingest_sensor_loads
+
+    folder = scratch()
+    times = {n: datetime(2025, 3, n, tzinfo=timezone.utc) for n in (1, 2)}
+    # Made-up landing files; the second load delivers an empty array.
+    for n, text in ((1, '[{"sensor_id": "S1", "sensor_type": "light", "timestamp": "2025-03-01T00:00:00"}]'), (2, "[]")):
+        os.makedirs(f"{folder}/landing/batch_id={n}")
+        with open(f"{folder}/landing/batch_id={n}/f.json", "w") as f:
+            f.write(text)
+    for _ in range(2):
+        log = ingest_sensor_loads(spark, folder + "/landing", folder + "/bronze", times)
+        assert sorted((r.batch_id, r.rows) for r in log.collect()) == [(1, 1), (2, 0)]
+
+
+def test_retention_deletes_expired_partitions_only(spark, tiny):
+    from datetime import date
+
+    from sensorhouse.plans import upkeep
+
+    today = date(2025, 6, 15)
+    kept = upkeep.apply_retention(spark, tiny, today=today)
+    folder = kept.inputFiles()[0].split("/ingestion_date=")[0].replace("file://", "")
+    days = sorted(os.path.basename(p).split("=")[1] for p in glob.glob(folder + "/ingestion_date=*"))
+    assert days[0] >= "2025-03-17"
+    expected = spark.read.parquet(os.path.join(tiny, "sensor_readings.parquet")).filter("to_date(ingestion_timestamp) >= '2025-03-17'")
+    assert kept.count() == expected.count() > 0
