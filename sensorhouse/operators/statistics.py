@@ -90,6 +90,25 @@ def stratified_sample(
     return df.filter(_unit_hash(id_columns, seed) < frac)
 
 
+# Tasks that one group's rows are dealt over when they are joined to the group's statistics.
+SLOTS = 16
+
+
+def slot_of(*columns: str) -> Column:
+    """A number from 0 to ``SLOTS`` - 1 fixed by the columns' values."""
+    return F.pmod(F.xxhash64(*columns), F.lit(SLOTS)).cast("int")
+
+
+def join_group_stats(rows: DataFrame, stats: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Join rows, which carry a ``_slot`` number, to the statistics of their group.
+
+    Every statistics row is repeated once per slot and the slot is part of the join key, so
+    a sensor that sends most of a day's readings is joined by several tasks.
+    """
+    repeated = stats.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+    return rows.join(repeated, [*group_cols, "_slot"], "inner").drop("_slot")
+
+
 def zscore_anomalies(silver: DataFrame, group_cols: Sequence[str] = ("sensor_id", "date"), limit: float = 3.0) -> DataFrame:
     """Readings more than ``limit`` sample standard deviations from their group's mean,
     in groups with at least 3 readings and a positive deviation."""
@@ -106,7 +125,7 @@ def zscore_anomalies(silver: DataFrame, group_cols: Sequence[str] = ("sensor_id"
     )
     z = (F.col("reading_value") - F.col("_m")) / F.col("_s")
     return (
-        rows.join(stats, g, "inner")
+        join_group_stats(rows.withColumn("_slot", slot_of("timestamp", "bronze_record_id")), stats, g)
         .withColumn("z", z)
         .filter(F.abs(F.col("z")) > F.lit(limit))
         .select("bronze_record_id", "sensor_id", "timestamp", "reading_value", "z", "is_anomaly")
@@ -127,25 +146,19 @@ def sigma_clipped_stats(
     or fewer than ``min_remaining`` readings remain. The kept set after any number of
     passes is the readings inside the intersection of the passes' intervals, so the
     state carried between passes is one interval per group (small) rather than a flag
-    per row; each pass is one scan of the rows joined to that interval table. The loop
-    runs until no group changes.
+    per row; each pass joins the rows of the groups still clipping to that interval table.
+    The loop runs until no group is left.
     """
     g = list(group_cols)
-    base = rows.select(*g, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
-    base = materialize(base)
-
-    def stats_within(bounds: DataFrame | None) -> DataFrame:
-        data = base
-        if bounds is not None:
-            data = base.join(bounds.select(*g, "_lo", "_hi"), g, "inner").filter(
-                (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-            )
+    dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SLOTS)).cast("int").alias("_slot")
+    base = materialize(rows.select(*g, F.col(value).alias("_x"), dealt).filter(F.col("_x").isNotNull()))
+
+    def stats_of(data: DataFrame) -> DataFrame:
         return data.groupBy(*g).agg(
             F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_m"), F.stddev_samp("_x").alias("_s")
         )
 
-    first = stats_within(None)
-    state = first.select(
+    state = stats_of(base).select(
         *g,
         F.col("_n").alias("_n0"),
         "_n",
@@ -166,26 +179,28 @@ def sigma_clipped_stats(
                 "_hi": F.when(clip, F.least("_hi", F.col("_m") + F.lit(k) * F.col("_s"))).otherwise(F.col("_hi")),
             }
         )
-        after = stats_within(bounded).select(*g, F.col("_n").alias("_n2"), F.col("_m").alias("_m2"), F.col("_s").alias("_s2"))
-        nxt = bounded.join(after, g, "left")
-        removed = F.col("_n") - F.coalesce(F.col("_n2"), F.lit(0))
-        nxt = nxt.select(
-            *g,
-            "_n0",
-            F.coalesce("_n2", F.lit(0)).alias("_n"),
-            "_m2",
-            "_s2",
-            "_lo",
-            "_hi",
-            (F.col("iterations") + F.when(removed > 0, 1).otherwise(0)).alias("iterations"),
-            (F.col("_active") & (removed > 0) & (F.coalesce("_n2", F.lit(0)) >= F.lit(min_remaining))).alias("_active"),
-            removed.alias("_removed"),
-        ).withColumnsRenamed({"_m2": "_m", "_s2": "_s"})
-        nxt = materialize(nxt)
-        if nxt.filter(F.col("_removed") > 0).isEmpty():
-            state = nxt
+        inside = join_group_stats(base, bounded.filter("_active").select(*g, "_lo", "_hi"), g).filter(
+            F.col("_x").between(F.col("_lo"), F.col("_hi"))
+        )
+        after = stats_of(inside).withColumnsRenamed({"_n": "_n2", "_m": "_m2", "_s": "_s2"})
+        active = F.col("_active")
+        left = F.when(active, F.coalesce("_n2", F.lit(0))).otherwise(F.col("_n"))
+        removed = F.col("_n") - left
+        state = materialize(
+            bounded.join(after, g, "left").select(
+                *g,
+                "_n0",
+                left.alias("_n"),
+                F.when(active, F.col("_m2")).otherwise(F.col("_m")).alias("_m"),
+                F.when(active, F.col("_s2")).otherwise(F.col("_s")).alias("_s"),
+                "_lo",
+                "_hi",
+                (F.col("iterations") + F.when(removed > 0, 1).otherwise(0)).alias("iterations"),
+                (active & (removed > 0) & (left >= F.lit(min_remaining))).alias("_active"),
+            )
+        )
+        if state.filter("_active").isEmpty():
             break
-        state = nxt.drop("_removed")
     return state.select(
         *g,
         F.col("_n").alias("kept"),
@@ -286,34 +301,21 @@ def silence_gaps(
 ) -> DataFrame:
     """Consecutive distinct reading times of a sensor more than ``min_gap`` apart.
 
-    Times are split into (sensor, hour) buckets: gaps inside a bucket come from a window
-    over that bucket; gaps spanning buckets pair a bucket's first time with the previous
-    non-empty bucket's last time, found by a window over the small per-bucket table. No
-    task holds more than one hour of one sensor's readings.
+    Readings are reduced to the first and last time per (sensor, hour) before the shuffle.
+    A bucket is never longer than the gap looked for, so every gap lies between a bucket's
+    first time and the last time of the non-empty bucket before it.
     """
-    t = F.unix_micros("timestamp")
-    times = (
-        silver.select("sensor_id", "timestamp")
-        .distinct()
-        .withColumn("_t", t)
-        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_micros)).cast("bigint"))
-    )
-    within_w = Window.partitionBy("sensor_id", "_bucket").orderBy("_t")
-    within = (
-        times.withColumn("_prev", F.lag("timestamp").over(within_w))
-        .filter(F.col("_prev").isNotNull())
-        .select("sensor_id", F.col("_prev").alias("gap_start"), F.col("timestamp").alias("gap_end"))
-    )
-    per_bucket = times.groupBy("sensor_id", "_bucket").agg(
+    width = max(1, min(bucket_micros, min_gap_micros))
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(width)).cast("bigint")
+    per_bucket = silver.groupBy("sensor_id", bucket.alias("_bucket")).agg(
         F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
     )
-    across_w = Window.partitionBy("sensor_id").orderBy("_bucket")
-    across = (
-        per_bucket.withColumn("_prev_last", F.lag("_last").over(across_w))
+    in_order = Window.partitionBy("sensor_id").orderBy("_bucket")
+    gaps = (
+        per_bucket.withColumn("_prev_last", F.lag("_last").over(in_order))
         .filter(F.col("_prev_last").isNotNull())
         .select("sensor_id", F.col("_prev_last").alias("gap_start"), F.col("_first").alias("gap_end"))
     )
-    gaps = within.unionByName(across)
     micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
     return gaps.filter(micros > F.lit(min_gap_micros)).select(
         "sensor_id", "gap_start", "gap_end", (micros.cast("double") / F.lit(float(MICROS_PER_HOUR))).alias("gap_hours")

@@ -125,6 +125,35 @@ def test_sigma_clipping_matches_brute_force(spark):
             assert math.isclose(r["clipped_std"], std, rel_tol=1e-9)
 
 
+def test_hot_group_is_joined_by_several_tasks(spark):
+    # Made-up readings: one sensor sends nearly all of a day.
+    sensor = F.when(F.col("id") < 990, "HOT").otherwise("COLD")
+    rows = spark.range(1000).select("id", sensor.alias("sensor_id"), statistics.slot_of("id").alias("_slot"))
+    stats_rows = rows.groupBy("sensor_id").agg(F.count("*").alias("n"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = statistics.join_group_stats(rows, stats_rows, ["sensor_id"]).withColumn("task", F.spark_partition_id())
+        got = joined.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(r.id for r in got) == list(range(1000))
+    assert {(r.sensor_id, r.n) for r in got} == {("HOT", 990), ("COLD", 10)}
+    assert len({r.task for r in got if r.sensor_id == "HOT"}) > 2
+
+
+def test_silence_gaps_shorter_than_an_hour(spark):
+    # Made-up reading times of one sensor, one of them repeated.
+    times = ["10:00:00", "10:10:00", "10:10:00", "10:50:00", "11:05:00"]
+    df = spark.createDataFrame([("S", f"2025-03-01 {t}") for t in times], "sensor_id string, timestamp string")
+    df = df.withColumn("timestamp", F.to_timestamp("timestamp"))
+    got = statistics.silence_gaps(df, min_gap_micros=15 * 60_000_000).collect()
+    assert [(r.gap_start.minute, r.gap_end.minute) for r in got] == [(10, 50)]
+
+
 def test_rolling_average_across_day_boundary(spark):
     # Made-up readings of one sensor around midnight.
     rows = [
