@@ -18,13 +18,6 @@ from sensorhouse.session import use_timestamp_statistics
 from sensorhouse.sources.tables import read_table
 
 
-def cluster_within_partitions(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Rebalance rows on the partition columns and sort each task's rows by partition
-    columns then ``cluster_by``, so every written file holds a narrow range of the
-    clustering columns and its min/max statistics let filters skip it."""
-    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
-
-
 def table_metrics(spark: SparkSession, path: str) -> DataFrame:
     """One row: rows in the table's current files, file count, total bytes, and the
     column names in schema order (partition columns included).

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sensorhouse.operators import cleaning, incremental
 from sensorhouse.plans.common import load, run_time, store
 from sensorhouse.plans.sensor import sensor_bronze
-from sensorhouse.session import materialize
+from sensorhouse.session import materialize, new_run_path
 from sensorhouse.sources.tables import overwrite_partitions, read_table, replace_table
 
 SILVER_KEYS = ("sensor_id", "timestamp")
@@ -71,8 +71,12 @@ def silver_incremental_merge(
     initial = cleaning.sensor_silver(bronze.filter(F.col("batch_id") <= initial_loads), now)
     replace_table(initial, path, ("date",))
     # Every later load cleaned on its own, all in one distributed pass (the load number is
-    # part of every dedup key), stored once; then the loads are merged one by one in order.
-    cleaned = materialize(latest_cleaned(bronze.filter(F.col("batch_id") > initial_loads), now, per=("batch_id",)))
+    # part of every dedup key), stored by load; then the loads are merged one by one in
+    # order, each reading only its own partition.
+    pending = latest_cleaned(bronze.filter(F.col("batch_id") > initial_loads), now, per=("batch_id",))
+    staged = new_run_path(spark, "cleaned-loads")
+    replace_table(pending, staged, ("batch_id",))
+    cleaned = read_table(spark, staged, pending.schema)
     later = [r["batch_id"] for r in cleaned.select("batch_id").distinct().orderBy("batch_id").collect()]
     for batch in later:
         merge_cleaned_load(spark, path, cleaned.filter(F.col("batch_id") == batch).drop("batch_id"))

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 from sensorhouse import rules
 from sensorhouse.functions import expressions
 from sensorhouse.operators import cleaning, gold, profiling, reports
-from sensorhouse.operators.layout import cluster_within_partitions
 from sensorhouse.operators.quality import silver_quality_gate
 from sensorhouse.plans.common import load, run_time, store
 from sensorhouse.sources.materialized import fingerprint, stored_or_built, write_marker
-from sensorhouse.sources.tables import WriteVerificationError, read_table, replace_counted, write_and_verify
+from sensorhouse.sources.tables import (
+    WriteVerificationError,
+    read_table,
+    replace_counted,
+    replace_table,
+    write_and_verify,
+)
 
 log = logging.getLogger(__name__)
 
@@ -88,8 +93,7 @@ def store_silver(silver: DataFrame, path: str) -> DataFrame:
     """Replace stored silver, partitioned by date and type and clustered on sensor and
     time within each file, then run the silver quality gate on the stored rows. A failed
     gate is logged as a warning; the table stays written."""
-    clustered = cluster_within_partitions(silver, SILVER_PARTITIONS, ("sensor_id", "timestamp"))
-    written = replace_counted(clustered, path, SILVER_PARTITIONS)
+    written = replace_counted(silver, path, SILVER_PARTITIONS, sort_by=("sensor_id", "timestamp"))
     stored = restore_partition_values(read_table(silver.sparkSession, path, silver.schema).select(*silver.columns))
     # The gate counts the stored rows anyway; its total doubles as the read-back check.
     gate = silver_quality_gate(stored).collect()
@@ -147,8 +151,15 @@ def value_distribution(spark: SparkSession, data_dir: str, column: str = "sensor
     return profiling.value_distribution(load(spark, data_dir, "sensor_readings"), column)
 
 
-def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary, _preview = profiling.table_summary(load(spark, data_dir, "sensor_readings"), 5)
+def table_preview_path(spark: SparkSession, data_dir: str) -> str:
+    return store(spark, data_dir, "reports", "sensor_readings_preview")
+
+
+def table_summary(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Columns and row count of the landed readings. A preview of ``n`` rows is stored at
+    :func:`table_preview_path`."""
+    summary, preview = profiling.table_summary(load(spark, data_dir, "sensor_readings"), n)
+    replace_table(preview, table_preview_path(spark, data_dir))
     return summary
 
 

@@ -21,15 +21,21 @@ class WriteVerificationError(RuntimeError):
     """The rows read back from a table differ in number from the rows written."""
 
 
-def _prepare(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
-    if partition_by:
-        return df.hint("rebalance", *partition_by)
-    return df.hint("rebalance")
+def _prepare(df: DataFrame, partition_by: Sequence[str] | None, sort_by: Sequence[str] | None) -> DataFrame:
+    keys = list(partition_by or ())
+    balanced = df.hint("rebalance", *keys)
+    return balanced.sortWithinPartitions(*keys, *sort_by) if sort_by else balanced
 
 
-def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] | None, max_records_per_file: int | None):
+def _writer(
+    df: DataFrame,
+    mode: str,
+    partition_by: Sequence[str] | None,
+    max_records_per_file: int | None,
+    sort_by: Sequence[str] | None = None,
+):
     use_timestamp_statistics(df.sparkSession)
-    w = _prepare(df, partition_by).write.mode(mode).option("compression", "snappy")
+    w = _prepare(df, partition_by, sort_by).write.mode(mode).option("compression", "snappy")
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
@@ -51,12 +57,14 @@ def replace_table(
     path: str,
     partition_by: Sequence[str] | None = None,
     max_records_per_file: int | None = None,
+    sort_by: Sequence[str] | None = None,
 ) -> None:
     """Full refresh: replace every row and the schema of the table at ``path``.
 
-    The write always leaves a readable table, even when ``df`` is empty.
+    The write always leaves a readable table, even when ``df`` is empty. With ``sort_by``
+    every file is sorted on these columns, so its min/max statistics let filters skip it.
     """
-    _writer(df, "overwrite", partition_by, max_records_per_file).parquet(path)
+    _writer(df, "overwrite", partition_by, max_records_per_file, sort_by).parquet(path)
 
 
 def write_table(
@@ -147,6 +155,7 @@ def replace_counted(
     path: str,
     partition_by: Sequence[str] | None = None,
     max_records_per_file: int | None = None,
+    sort_by: Sequence[str] | None = None,
 ) -> int:
     """Replace the table with ``df`` and return the number of rows written.
 
@@ -155,7 +164,7 @@ def replace_counted(
     """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    replace_table(observed, path, partition_by, max_records_per_file)
+    replace_table(observed, path, partition_by, max_records_per_file, sort_by)
     return int(obs.get.get("rows", 0))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorhouse.operators import cleaning, gold, incremental, reports, statistics
 from sensorhouse.plans import device, sensor, stats
 from sensorhouse.plans.sensor import sensor_silver_frame
+from sensorhouse.sources import tables
 from sensorhouse.sources.tables import read_table
 
 
@@ -148,3 +149,15 @@ def test_skew_safety_shapes(spark, tiny):
     ):
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_table_summary_stores_a_preview(spark, tiny):
+    columns = [r.column_name for r in sensor.table_summary(spark, tiny).collect()]
+    preview = read_table(spark, sensor.table_preview_path(spark, tiny))
+    assert preview.count() == 5 and preview.columns == columns
+
+
+def test_sorted_write_rebalances_once_and_sorts_after(spark):
+    df = spark.range(10).withColumn("day", F.lit("a"))
+    prepared = tables._prepare(df, ("day",), ("id",))._jdf.queryExecution().optimizedPlan().toString()
+    assert prepared.count("RebalancePartitions") == 1 and prepared.index("Sort") < prepared.index("RebalancePartitions")
