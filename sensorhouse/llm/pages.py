@@ -4,7 +4,8 @@ A page becomes a sequence of words and tags. Words score positive and tags negat
 weights learned from pages that mark their article; one linear scan finds the contiguous
 region with the highest total. The region is widened to the element that encloses it, so
 short first and last paragraphs stay. Elements that never hold article text (menus, forms,
-scripts, adverts, comments ...) are left out wherever they stand.
+scripts, adverts, comments ...) are left out wherever they stand, unless they enclose the
+article itself.
 """
 
 from __future__ import annotations
@@ -57,6 +58,51 @@ def hinted(attributes: str) -> bool:
     return False
 
 
+def wrappers(markup: list[re.Match], page: str) -> set[int]:
+    """Where elements start that are marked as something else but enclose the article.
+
+    Such an element holds an article or main element with more than half the words of the
+    largest one. On a page without these it holds more than half of the page's words.
+    """
+    # Name, start, marked, words, and words of the largest article of each open element.
+    stack: list[list] = [["", -1, False, 0, 0]]
+    marked: list[list] = []
+    at = 0
+
+    def leave(down_to: int) -> None:
+        while len(stack) > down_to:
+            entry = stack.pop()
+            name, _, out, words, largest = entry
+            if name in ARTICLE and not out:
+                entry[4] = largest = max(largest, words)
+            if out and name not in ARTICLE:
+                marked.append(entry)
+            if name not in ASIDE or name == "form":
+                # Of a marked element only an article in it counts for what encloses it.
+                stack[-1][3] += largest if out and largest else 0 if out else words
+                stack[-1][4] = max(stack[-1][4], largest)
+
+    total = 0
+    for m in markup:
+        words = len(page[at : m.start()].split())
+        at = m.end()
+        stack[-1][3] += words
+        total += words
+        name = (m["name"] or "").lower()
+        if name not in BLOCKS or name in VOID or name in ("html", "body"):
+            continue
+        if m["close"]:
+            if any(entry[0] == name for entry in stack):
+                leave(max(i for i, entry in enumerate(stack) if entry[0] == name))
+        elif not m["attributes"].endswith("/"):
+            if stack[-1][0] == "p" or stack[-1][0] == name == "li":
+                leave(len(stack) - 1)
+            stack.append([name, m.start(), name == "form" or hinted(m["attributes"]), 0, 0])
+    leave(1)
+    top = stack[0][4]
+    return {start for name, start, _, words, largest in marked if (2 * largest > top if top else 2 * words > total)}
+
+
 Token = tuple[str, str, int, int]
 
 
@@ -84,7 +130,9 @@ def tokens(page: str) -> tuple[list[Token], list[tuple[int, int, int, str]]]:
         if text and not skipped:
             found.append(("a" if links else "word", text, open_parts[-1], articles))
 
-    for m in MARKUP.finditer(page):
+    markup = list(MARKUP.finditer(page))
+    enclosing = wrappers(markup, page)
+    for m in markup:
         take(page[at : m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
@@ -99,8 +147,8 @@ def tokens(page: str) -> tuple[list[Token], list[tuple[int, int, int, str]]]:
             # A new block ends a paragraph or list item left open.
             if stack and name in BLOCKS and (stack[-1][0] == "p" or stack[-1][0] == name == "li"):
                 leave(len(stack) - 1)
-            top = name in ("html", "body") or name in ARTICLE
-            out = name in ASIDE or (name == "header" and not articles) or (not top and name in BLOCKS and hinted(m["attributes"]))
+            top = name in ("html", "body") or name in ARTICLE or m.start() in enclosing
+            out = (name in ASIDE and not (name == "form" and top)) or (name == "header" and not articles) or (not top and name in BLOCKS and hinted(m["attributes"]))
             if name in PARTS or name in ("ul", "ol", "table") or out:
                 part = not skipped and not out
                 if part:
