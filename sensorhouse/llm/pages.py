@@ -2,8 +2,9 @@
 
 A page becomes a sequence of words and tags. Words score positive and tags negative, with
 weights learned from pages that mark their article; one linear scan finds the contiguous
-region with the highest total. The region is widened to the element that encloses it, so
-short first and last paragraphs stay. Elements that never hold article text (menus, forms,
+region with the highest total. The region is widened to the article that encloses it, or to
+the largest part of the page that adds only headings, paragraphs and the like, so headlines
+and short first and last sections stay. Elements that never hold article text (menus, forms,
 scripts, adverts, comments ...) are left out wherever they stand, unless they enclose the
 article itself.
 """
@@ -45,6 +46,10 @@ BLOCKS = {
 } | ASIDE
 # Elements that enclose whole parts of a page.
 PARTS = {"article", "main", "section", "div", "td", "body", "html", "header"} | ASIDE
+# Blocks whose text belongs to an article if they stand beside it.
+CONTENT = {
+    "blockquote", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "li", "p", "pre", "td", "th",
+}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
 # Used where labelled pages say nothing.
@@ -177,6 +182,30 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def only_content(found: list[Token], parts: list[tuple[int, int, int, str]], part: int, inner: int) -> bool:
+    """Whether all that ``part`` adds to ``inner`` is text in content blocks that is not mostly links.
+
+    Other divs of the page's body are parts of the site, not of the article.
+    """
+    _, first, end, name = parts[part]
+    block, words, links = name, 0, 0
+    for kind, text, of, _ in found[first : parts[inner][1]] + [("div", "", part, 0)] + found[parts[inner][2] : end] + [("div", "", part, 0)]:
+        if text:
+            n = len(text.split())
+            words += n
+            links += n if kind == "a" else 0
+            if n and name in ("body", "html"):
+                while of != part and parts[of][3] != "div":
+                    of = parts[of][0]
+                if of != part:
+                    return False
+        elif kind in BLOCKS:
+            if words and (block not in CONTENT or 2 * links > words):
+                return False
+            block, words, links = kind, 0, 0
+    return True
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
     found, parts = tokens(page or "")
@@ -191,6 +220,14 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     part = found[first][2]
     while parts[part][0] >= 0 and not (parts[part][1] <= first and parts[part][2] >= end):
         part = parts[part][0]
+    article = part
+    while article >= 0 and parts[article][3] not in ARTICLE:
+        article = parts[article][0]
+    if article >= 0:
+        part = article
+    else:
+        while parts[part][0] >= 0 and only_content(found, parts, parts[part][0], part):
+            part = parts[part][0]
     blocks, words = [], []
     for kind, text, _, _ in found[parts[part][1] : parts[part][2]]:
         if text:
