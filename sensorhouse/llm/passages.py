@@ -1,14 +1,13 @@
 """Removing passages that an earlier document already holds.
 
-A passage is a window of consecutive words. All suffixes of all documents are compared up
-to the window's length, in groups that share a prefix and fit into memory; within a group,
-the nodes of the suffix tree that lie a full window deep are the repeats.
-
-Only suffixes that can repeat are sent around. Every window has one anchor, the short word
-sequence in it with the smallest hash. Equal windows have equal anchors, so windows whose
-anchor stands in one document only are unique, and a run of neighbouring windows around one
-anchor travels as one piece of text. An anchor is the prefix its group shares. Where that
-leaves a group too large, the prefix is lengthened to the whole window.
+A passage is a window of consecutive words. Windows are compared whole, in groups that fit
+into memory; within a group, a dictionary holds the smallest document of each window.
+
+Only windows that can repeat are sent around. Every window has one anchor, the short word
+sequence anywhere in it with the smallest hash, and windows are grouped by anchor. Equal
+windows have equal anchors, so windows whose anchor stands in one document only are unique,
+and a run of neighbouring windows around one anchor travels as one piece of text. Where an
+anchor leaves a group too large, its windows are grouped by the hash of the whole window.
 """
 
 from __future__ import annotations
@@ -122,17 +121,17 @@ def without_repeats(
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *ids, pa.array(starts, pa.int32()), pa.array(texts, pa.binary())], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come by group and then by id, so a node is first reached by its smallest document."""
-        part, nodes = None, {}
+        """Rows come by group and then by id, so a window is first reached by its smallest document."""
+        part, seen = None, {}
         for batch in batches:
             out: list[tuple] = []
             columns = [c.to_pylist() for c in batch.columns]
             for of, doc, digest, start, text_part in zip(*columns):
                 if of != part:
-                    part, nodes = of, {}
+                    part, seen = of, {}
                 words, repeated = text_part.split(b" "), 0
                 for i in range(len(words) - window + 1):
-                    if nodes.setdefault(b" ".join(words[i : i + window]), doc) < doc:
+                    if seen.setdefault(b" ".join(words[i : i + window]), doc) < doc:
                         repeated |= 1 << i
                 if repeated:
                     out.append((doc, digest, start, repeated))
@@ -141,10 +140,10 @@ def without_repeats(
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], ["id", "digest", "start", "repeated"])
 
     keys = ["id", "digest"]
-    suffixes = rows.join(shared, keys).select("id", "digest", "text", "small", "large")
-    suffixes = suffixes.mapInArrow(cut, "part long, id long, digest long, start int, words binary")
+    pieces = rows.join(shared, keys).select("id", "digest", "text", "small", "large")
+    pieces = pieces.mapInArrow(cut, "part long, id long, digest long, start int, words binary")
     removed = (
-        suffixes.repartition("part").sortWithinPartitions("part", "id")
+        pieces.repartition("part").sortWithinPartitions("part", "id")
         .mapInArrow(compare, "id long, digest long, start int, repeated long")
         .groupBy(*keys).agg(F.collect_set(F.struct("start", "repeated")).alias("repeats"))
         .select(*keys, F.col("repeats.start").alias("starts"), F.col("repeats.repeated").alias("repeated"))
