@@ -1,5 +1,5 @@
 """Corpus jobs of the form job(spark, data_dir) -> DataFrame over the ``documents``,
-``pages`` and ``labels`` tables of a folder."""
+``pages``, ``labels`` and ``embeddings`` tables of a folder."""
 
 from __future__ import annotations
 
@@ -8,7 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorhouse.llm import exact_dedup, language, mixing, packing, pages, passages, phrases, private, quality, simhash
+from sensorhouse.llm import (
+    audit,
+    centroids,
+    exact_dedup,
+    language,
+    mixing,
+    packing,
+    pages,
+    passages,
+    phrases,
+    private,
+    quality,
+    sharding,
+    simhash,
+)
 from sensorhouse.llm.rows import held_out
 
 TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +101,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal up to white space."""
     return exact_dedup.duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from each source at its place in every order of filters."""
+    classes = audit.failed_filters(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return audit.filter_steps(classes, "ABCDE")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document among 40, and among 41 if one is added."""
+    tree = sharding.even_tree(40)
+    placed = sharding.placed_documents(read(spark, data_dir, "documents"), tree, sharding.with_new_shard(tree))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), "grown_shard"
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings grouped around 40 centroids, with exact integer distances."""
+    return centroids.clustered_vectors(read(spark, data_dir, "embeddings"))
