@@ -81,3 +81,19 @@ SELECT batch_id, timezone('UTC', max(ingestion_timestamp)) AS ingestion_timestam
     count(DISTINCT source_file) AS source_files
 FROM sensor_readings GROUP BY batch_id ORDER BY batch_id DESC LIMIT 5
 """
+
+_WITHOUT_LOAD = "(SELECT * FROM sensor_readings WHERE batch_id IS DISTINCT FROM 20)"
+
+LOAD_ROLLBACK_SQL = (
+    "WITH "
+    + silver_cte("b_")
+    + ","
+    + silver_cte("a_", _WITHOUT_LOAD)
+    + """
+SELECT bronze_record_id, 'removed' AS change, sensor_id, sensor_type, timestamp, date, reading_value, quality_score
+FROM b_silver WHERE bronze_record_id NOT IN (SELECT bronze_record_id FROM a_silver)
+UNION ALL
+SELECT bronze_record_id, 'restored', sensor_id, sensor_type, timestamp, date, reading_value, quality_score
+FROM a_silver WHERE bronze_record_id NOT IN (SELECT bronze_record_id FROM b_silver)
+"""
+)

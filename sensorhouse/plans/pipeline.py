@@ -3,9 +3,9 @@
 Sensor landing layout: ``<landing>/batch_id=<n>/<file>.json``, one folder per load, each
 file one JSON array. Device landing layout: JSON Lines files in one folder.
 
-Bronze is partitioned by ingestion date and load, and each load is written with dynamic
-partition overwrite: re-running a load replaces exactly its own partition, so a run
-stopped at any point and started again never stores a load twice. Pending loads are
+Bronze is partitioned by ingestion date and load. Re-running a load replaces what is stored
+of it, under whatever ingestion date, so a run stopped at any point and started again never
+stores a load twice. Pending loads are
 ingested together in one job, each stamped with its own load time. Silver and gold are
 full refreshes.
 """
@@ -27,8 +27,9 @@ from sensorhouse.sources.landing import read_json_array, read_json_lines
 from sensorhouse.sources.tables import (
     WriteVerificationError,
     append_table,
-    overwrite_partitions,
     read_table,
+    replace_partitions,
+    replace_table,
     table_exists,
     write_and_verify,
 )
@@ -42,6 +43,18 @@ SENSOR_BRONZE_COLUMNS = [f.name for f in SENSOR_LANDING_SCHEMA.fields] + [
     "bronze_record_id",
 ]
 
+SENSOR_GOLD = {
+    "sensor_metrics_daily": gold.daily_sensor_metrics,
+    "sensor_metrics_hourly": gold.hourly_sensor_metrics,
+    "sensor_anomalies": gold.anomaly_alerts,
+}
+# Where the tables of the sensor profile lie below their root folder.
+SENSOR_TABLES = {
+    "sensor_bronze": "bronze/sensor_bronze",
+    "sensor_silver": "silver/sensor_silver",
+    **{name: f"gold/{name}" for name in SENSOR_GOLD},
+}
+
 
 def loads_log_path(bronze_path: str) -> str:
     return bronze_path.rstrip("/") + "_loads"
@@ -87,7 +100,12 @@ def ingest_sensor_loads(
     ).withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
     rows = bronze.select(*SENSOR_BRONZE_COLUMNS)
     counted = Observation()
-    overwrite_partitions(rows.observe(counted, F.count(F.lit(1)).alias("rows")), bronze_path, BRONZE_PARTITIONS)
+    replace_partitions(
+        rows.observe(counted, F.count(F.lit(1)).alias("rows")),
+        bronze_path,
+        BRONZE_PARTITIONS,
+        [f"ingestion_date=*/batch_id={b}" for b in pending],
+    )
 
     written = read_table(spark, bronze_path, rows.schema).filter(F.col("batch_id").isin(pending))
     per_key = written.groupBy("batch_id", "sensor_id", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
@@ -134,20 +152,25 @@ def run_sensor_pipeline(
 ) -> DataFrame:
     """Landing files to bronze (appended per load), silver and the three gold tables
     (replaced). Returns one row per stored table with its row count, read back."""
-    bronze_path = f"{root}/bronze/sensor_bronze"
+    bronze_path = f"{root}/{SENSOR_TABLES['sensor_bronze']}"
     ingest_sensor_loads(spark, landing_root, bronze_path, load_times)
-    bronze = read_sensor_bronze(spark, bronze_path)
-    silver = store_silver(cleaning.sensor_silver(bronze, now), f"{root}/silver/sensor_silver")
-    outputs = {
-        "sensor_metrics_daily": gold.daily_sensor_metrics(silver, now),
-        "sensor_metrics_hourly": gold.hourly_sensor_metrics(silver, now),
-        "sensor_anomalies": gold.anomaly_alerts(silver, now),
-    }
-    for name, df in outputs.items():
-        write_and_verify(df, f"{root}/gold/{name}", GOLD_PARTITIONS)
-    tables = {"sensor_bronze": bronze_path, "sensor_silver": f"{root}/silver/sensor_silver"}
-    tables.update({name: f"{root}/gold/{name}" for name in outputs})
-    return table_counts(spark, tables)
+    refine_sensor_bronze(spark, root, now)
+    return table_counts(spark, {name: f"{root}/{place}" for name, place in SENSOR_TABLES.items()})
+
+
+def refine_sensor_bronze(spark: SparkSession, root: str, now: datetime) -> None:
+    """Replace silver and the three gold tables by what stored bronze gives."""
+    bronze = read_sensor_bronze(spark, f"{root}/{SENSOR_TABLES['sensor_bronze']}")
+    silver = store_silver(cleaning.sensor_silver(bronze, now), f"{root}/{SENSOR_TABLES['sensor_silver']}")
+    for name, build in SENSOR_GOLD.items():
+        write_and_verify(build(silver, now), f"{root}/{SENSOR_TABLES[name]}", GOLD_PARTITIONS)
+
+
+def store_sensor_layers(readings: DataFrame, root: str, now: datetime) -> None:
+    """Store landed readings as bronze and refine them, each table replaced."""
+    bronze = cleaning.bronze_from_readings(readings).withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
+    replace_table(bronze.select(*SENSOR_BRONZE_COLUMNS), f"{root}/{SENSOR_TABLES['sensor_bronze']}", BRONZE_PARTITIONS)
+    refine_sensor_bronze(readings.sparkSession, root, now)
 
 
 def table_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:

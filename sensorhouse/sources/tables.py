@@ -8,7 +8,7 @@ of funnelling it through a single writer, while small partitions still get one f
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,14 +82,13 @@ def write_table(
 def append_bronze(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one load in bronze under its load number.
 
-    Bronze is partitioned by ingestion date and load, and the load's partitions are
-    written with dynamic overwrite, so storing the same load again replaces it instead
-    of adding a second copy.
+    Bronze is partitioned by ingestion date and load. Storing the same load again replaces
+    it instead of adding a second copy, also when it comes with another ingestion date.
     """
     rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if "ingestion_date" not in rows.columns:
         rows = rows.withColumn("ingestion_date", F.to_date("ingestion_timestamp"))
-    overwrite_partitions(rows, path, ("ingestion_date", "batch_id"))
+    replace_partitions(rows, path, ("ingestion_date", "batch_id"), [f"ingestion_date=*/batch_id={int(batch_id)}"])
 
 
 def append_table(
@@ -107,16 +106,66 @@ def overwrite_partitions(
     path: str,
     partition_by: Sequence[str],
     max_records_per_file: int | None = None,
+    sort_by: Sequence[str] | None = None,
 ) -> None:
     """Replace only the partitions present in ``df``; other partitions stay.
 
     Rewriting a load whose partitions already exist therefore never duplicates it, which
     makes a restarted load idempotent.
     """
-    writer = _writer(df, "overwrite", partition_by, max_records_per_file)
+    writer = _writer(df, "overwrite", partition_by, max_records_per_file, sort_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
+def partition_files(spark: SparkSession, path: str, scope: Iterable[str]) -> dict[str, set[str]]:
+    """Data files of each partition folder below the folders that ``scope`` names.
+
+    ``scope`` holds paths relative to the table, such as ``date=2025-03-01``, in which ``*``
+    stands for any value. Only the listing of these folders is read.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[str, set[str]] = {}
+    for folder in scope:
+        for status in fs.globStatus(hadoop_path(f"{path}/{folder}")) or ():
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                file = files.next().getPath()
+                if file.getName()[0] not in "._":
+                    found.setdefault(file.getParent().toString(), set()).add(file.getName())
+    return found
+
+
+def replace_partitions(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    scope: Iterable[str],
+    sort_by: Sequence[str] | None = None,
+) -> None:
+    """Replace everything stored below the partition folders that ``scope`` names by ``df``.
+
+    As :func:`overwrite_partitions`, but a partition in ``scope`` for which ``df`` has no
+    rows ends up empty instead of keeping its old ones. Folders outside ``scope`` keep
+    their files. For ``scope`` see :func:`partition_files`.
+    """
+    scope = list(scope)
+    spark = df.sparkSession
+    before = partition_files(spark, path, scope)
+    overwrite_partitions(df, path, partition_by, sort_by=sort_by)
+    after = partition_files(spark, path, scope)
+    # New rows come in new files: a folder with its old ones was not written.
+    empty_folders(spark, df.schema, [folder for folder, files in before.items() if after.get(folder) == files])
+
+
+def empty_folders(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> None:
+    """Overwrite partition folders with no rows. A partitioned write of nothing leaves no
+    data file behind, so the folders hold a success marker only."""
+    nothing = spark.createDataFrame([], schema)
+    for folder in folders:
+        nothing.write.mode("overwrite").partitionBy(schema.names[0]).parquet(folder)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Parquet table."""
     jvm = spark.sparkContext._jvm

@@ -9,7 +9,15 @@ import os
 
 import duckdb
 
-TABLES = ("sensor_readings", "sensor_registry", "device_readings", "stream_readings", "validation_log")
+TABLES = (
+    "sensor_readings",
+    "sensor_registry",
+    "device_readings",
+    "stream_readings",
+    "validation_log",
+    "device_sensors",
+    "device_sensor_readings",
+)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
