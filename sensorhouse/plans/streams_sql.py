@@ -85,3 +85,31 @@ FROM messages m JOIN last l ON m.sensor_id = l.sensor_id
 GROUP BY m.sensor_id
 """
 )
+
+STREAM_END_TO_END_SQL = """
+WITH latest AS (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id, event_time
+                                 ORDER BY arrival_time DESC, stream_partition DESC, stream_offset DESC) AS k
+    FROM stream_readings
+),
+flagged AS (
+    SELECT upper(trim(sensor_id, ' ')) AS sensor_id, sensor_type, timezone('UTC', event_time) AS event_time, reading_value,
+        coalesce(battery_level, 0.0) AS battery_level, coalesce(signal_strength, 0) AS signal_strength,
+        coalesce(CASE sensor_type
+            WHEN 'temperature' THEN reading_value < -50 OR reading_value > 150
+            WHEN 'pressure' THEN reading_value < 0 OR reading_value > 1000
+            WHEN 'humidity' THEN reading_value < 0 OR reading_value > 100
+            WHEN 'vibration' THEN reading_value < 0 OR reading_value > 500
+            ELSE false END, false) AS is_anomaly
+    FROM latest WHERE k = 1
+),
+scored AS (
+    SELECT *, CASE WHEN is_anomaly THEN 50 WHEN battery_level > 20 AND signal_strength >= 3 THEN 100 ELSE 75 END AS quality
+    FROM flagged WHERE reading_value IS NOT NULL
+)
+SELECT CAST(event_time AS DATE) AS date, sensor_id, sensor_type, count(*) AS total_readings, avg(reading_value) AS avg_reading,
+    min(reading_value) AS min_reading, max(reading_value) AS max_reading, avg(quality) AS avg_quality_score,
+    count(*) FILTER (WHERE is_anomaly) AS anomaly_count, min(event_time) AS first_reading_timestamp,
+    max(event_time) AS last_reading_timestamp
+FROM scored GROUP BY 1, 2, 3
+"""
