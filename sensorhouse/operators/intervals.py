@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 HOUR_MICROS = 3_600_000_000
 
 
-def during(events: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, start: str, end: str) -> DataFrame:
+def during(
+    events: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, start: str, end: str, how: str = "inner"
+) -> DataFrame:
     """Every event with every period of the same ``keys`` in which its time ``at`` lies.
 
     A period reaches from ``start`` up to but not including ``end``; NULL means no end. Both
     sides are joined on the keys and the hour of the event, so the events of a busy key are
     spread over its hours. The result holds the columns of ``events`` and the others of
-    ``periods``; events outside all periods, without a time or with a NULL key are left out.
+    ``periods``; events outside all periods, without a time or with a NULL key are left out,
+    or kept with NULLs if ``how`` is ``left``.
     """
     hourly = events.withColumn("_hour", F.date_trunc("hour", F.col(at)))
     opens, closes = F.col(start), F.col(end)
@@ -32,8 +35,12 @@ def during(events: DataFrame, periods: DataFrame, keys: Sequence[str], at: str,
         .join(periods, list(keys))
         .filter((opens < F.col("_hour") + F.expr("interval 1 hour")) & (closes.isNull() | (closes > F.col("_hour"))))
     )
+    joined = [*keys, "_hour"]
+    near = near.withColumnsRenamed({k: f"_of_{k}" for k in joined})
     inside = (F.col(at) >= opens) & (closes.isNull() | (F.col(at) < closes))
-    return hourly.join(near, [*keys, "_hour"]).filter(inside).drop("_hour")
+    for k in joined:
+        inside &= F.col(k) == F.col(f"_of_{k}")
+    return hourly.join(near, inside, how).drop("_hour", *[f"_of_{k}" for k in joined])
 
 
 def runs(events: DataFrame, key: str, at: str, gap_hours: int, totals: dict[str, tuple[Column, str]]) -> DataFrame:

@@ -1,14 +1,14 @@
 """Daily sensor metrics kept current load by load.
 
 Late readings make a load touch days long past, but never all of them. The usable readings
-of each load are stored by reading date and load, so the partitions themselves say which
-days a load touches. A refresh recomputes the metrics of those days alone, from all loads
-that hold readings of them, and replaces just these partitions of gold. Loads are only ever
-added to the stored readings; nothing merges or rewrites what earlier loads brought.
+of every load are added to a table stored by reading date. A refresh recomputes the metrics
+of the days that new loads touch, from that table's partitions of these days, and replaces
+just these partitions of gold. Nothing merges or rewrites what earlier loads brought; a load
+added twice changes nothing, as only one delivery of a reading counts.
 
 Tables below the root folder:
 
-* ``readings_by_day`` (date, batch_id): usable readings of every applied load
+* ``readings_by_day`` (date): usable readings of every applied load
 * ``sensor_metrics_daily`` (date): daily metrics and the load that last refreshed the day
 * ``applied_loads``: load numbers whose days are refreshed in gold
 """
@@ -25,16 +25,12 @@ from sensorhouse.plans.common import run_time, store
 from sensorhouse.plans.sensor import GOLD_PARTITIONS, sensor_bronze
 from sensorhouse.sources.tables import (
     append_table,
-    overwrite_partitions,
     read_table,
     replace_partitions,
     replace_table,
     table_exists,
 )
 
-READING_PARTITIONS = ("date", "batch_id")
-
-
 def usable_readings(bronze: DataFrame) -> DataFrame:
     """Bronze rows that can reach silver, with their time parsed and its UTC date."""
     rows = cleaning.drop_missing_keys(cleaning.parse_timestamps(bronze))
@@ -52,12 +48,11 @@ def _refresh(bronze: DataFrame, root: str, loads: list[int], now: datetime, at_l
     """Store the readings of ``loads`` and recompute the metrics of the days they touch."""
     spark = bronze.sparkSession
     rows = usable_readings(bronze.filter(F.col("batch_id").isin(loads)))
-    overwrite_partitions(rows, f"{root}/readings_by_day", READING_PARTITIONS)
-    readings = read_table(spark, f"{root}/readings_by_day", rows.schema)
     # One row per touched day.
-    touched = [r.date for r in readings.filter(F.col("batch_id").isin(loads)).select("date").distinct().collect()]
+    touched = [r.date for r in rows.select("date").distinct().collect()]
     if touched:
-        of_days = readings.filter(F.col("date").isin(touched))
+        append_table(rows, f"{root}/readings_by_day", GOLD_PARTITIONS)
+        of_days = read_table(spark, f"{root}/readings_by_day", rows.schema).filter(F.col("date").isin(touched))
         newest = of_days.groupBy("date").agg(F.greatest(F.max("batch_id"), F.lit(at_least)).alias("refreshed_by"))
         daily = gold.daily_sensor_metrics(silver_of_days(of_days, now), now).join(newest, "date")
         scope = [f"date={day}" for day in touched]
@@ -71,7 +66,7 @@ def start_daily_metrics(bronze: DataFrame, root: str, last_load: int, now: datet
     """Build the tables anew from the loads up to ``last_load``."""
     spark = bronze.sparkSession
     nothing = usable_readings(bronze).limit(0)
-    replace_table(nothing, f"{root}/readings_by_day", READING_PARTITIONS)
+    replace_table(nothing, f"{root}/readings_by_day", GOLD_PARTITIONS)
     metrics = gold.daily_sensor_metrics(silver_of_days(nothing, now), now).withColumn("refreshed_by", F.lit(0).cast("bigint"))
     replace_table(metrics, f"{root}/sensor_metrics_daily", GOLD_PARTITIONS)
     replace_table(spark.createDataFrame([], "batch_id bigint"), f"{root}/applied_loads")

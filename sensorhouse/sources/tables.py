@@ -9,6 +9,7 @@ of funnelling it through a single writer, while small partitions still get one f
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -162,9 +163,13 @@ def empty_folders(spark: SparkSession, schema: StructType, folders: Iterable[str
     """Overwrite partition folders with no rows. A partitioned write of nothing leaves no
     data file behind, so the folders hold a success marker only."""
     nothing = spark.createDataFrame([], schema)
-    for folder in folders:
+
+    def overwrite(folder: str) -> None:
         nothing.write.mode("overwrite").partitionBy(schema.names[0]).parquet(folder)
 
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(overwrite, folders))
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed Parquet table."""
