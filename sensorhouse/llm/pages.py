@@ -2,9 +2,9 @@
 
 A page becomes a sequence of words and tags. Words score positive and tags negative, with
 weights learned from pages that mark their article; one linear scan finds the contiguous
-region with the highest total. The region is widened to the article that encloses it, or to
-the largest part of the page that adds only headings, paragraphs and the like, so headlines
-and short first and last sections stay. Elements that never hold article text (menus, forms,
+region with the highest total. The region is fitted to the article that holds most of it, or
+else widened to the largest part of the page that adds only headings, paragraphs and the like,
+so headlines and short first and last sections stay. Elements that never hold article text (menus, forms,
 scripts, adverts, comments ...) are left out wherever they stand, unless they enclose the
 article itself.
 """
@@ -39,6 +39,14 @@ HINTS = {
     "popup", "promo", "promotion", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that say nothing about the topic of an element: with them, a name still marks such content.
+PLAIN = {
+    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "inner", "item",
+    "items", "links", "list", "main", "more", "news", "page", "policy", "post", "posts", "row", "section", "site", "slot",
+    "stories", "thread", "title", "top", "unit", "wrap", "wrapper",
+}
+# Words in class or id that mark the head of an article, not of the site.
+HEADLINE = {"article", "entry", "post", "story"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2",
     "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
@@ -56,11 +64,20 @@ ARTICLE = {"article", "main"}
 WORD_SCORE, TAG_SCORE = 1.0, -2.0
 
 
-def hinted(attributes: str) -> bool:
+def names(attributes: str) -> Iterator[set[str]]:
+    """The words of each name in an element's class, id and role."""
     for value in HINT.findall(attributes):
-        if not HINTS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())):
-            return True
-    return False
+        for name in value.strip("\"'").split():
+            yield set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) - {""}
+
+
+def hinted(attributes: str, in_article: bool = False) -> bool:
+    """Whether a name marks content that is not the article's. In an article, names that say
+    more (``related-work``, ``share-price``) may be its topic and do not count."""
+    return any(
+        not HINTS.isdisjoint(words) and (not in_article or all(w in HINTS or w in PLAIN or len(w) < 3 for w in words))
+        for words in names(attributes)
+    )
 
 
 def wrappers(markup: list[re.Match], page: str) -> set[int]:
@@ -153,7 +170,9 @@ def tokens(page: str) -> tuple[list[Token], list[tuple[int, int, int, str]]]:
             if stack and name in BLOCKS and (stack[-1][0] == "p" or stack[-1][0] == name == "li"):
                 leave(len(stack) - 1)
             top = name in ("html", "body") or name in ARTICLE or m.start() in enclosing
-            out = (name in ASIDE and not (name == "form" and top)) or (name == "header" and not articles) or (not top and name in BLOCKS and hinted(m["attributes"]))
+            site_head = name == "header" and not articles and all(HEADLINE.isdisjoint(words) for words in names(m["attributes"]))
+            marked = not top and name in BLOCKS and hinted(m["attributes"], articles > 0)
+            out = (name in ASIDE and not (name == "form" and top)) or site_head or marked
             if name in PARTS or name in ("ul", "ol", "table") or out:
                 part = not skipped and not out
                 if part:
@@ -206,6 +225,28 @@ def only_content(found: list[Token], parts: list[tuple[int, int, int, str]], par
     return True
 
 
+def article_of(found: list[Token], parts: list[tuple[int, int, int, str]], first: int, end: int) -> int:
+    """The article element the region belongs to, or else its main element; -1 if there is none.
+
+    The region may reach beyond its article, into text below it. An element counts if it has
+    most of the words that the region has in such elements, and a quarter of all its words.
+    """
+    sums = [0]
+    for _, text, _, _ in found:
+        sums.append(sums[-1] + len(text.split()))
+    for name in ("article", "main"):
+        held, reached = [], 0
+        for i, (_, start, stop, kind) in enumerate(parts):
+            # Elements inside one of the same name are part of it.
+            if kind == name and start >= reached and start < end and stop > first:
+                held.append((sums[min(end, stop)] - sums[max(first, start)], -i))
+                reached = stop
+        words, i = max(held, default=(0, 0))
+        if 2 * words > sum(n for n, _ in held) and 4 * words >= sums[end] - sums[first]:
+            return -i
+    return -1
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there is none."""
     found, parts = tokens(page or "")
@@ -216,16 +257,12 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     first, end = best_region(scores)
     if first == end:
         return ""
-    # The innermost part that holds the whole region.
-    part = found[first][2]
-    while parts[part][0] >= 0 and not (parts[part][1] <= first and parts[part][2] >= end):
-        part = parts[part][0]
-    article = part
-    while article >= 0 and parts[article][3] not in ARTICLE:
-        article = parts[article][0]
-    if article >= 0:
-        part = article
-    else:
+    part = article_of(found, parts, first, end)
+    if part < 0:
+        # The innermost part that holds the whole region.
+        part = found[first][2]
+        while parts[part][0] >= 0 and not (parts[part][1] <= first and parts[part][2] >= end):
+            part = parts[part][0]
         while parts[part][0] >= 0 and only_content(found, parts, parts[part][0], part):
             part = parts[part][0]
     blocks, words = [], []
@@ -241,9 +278,14 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     return "\n\n".join(x for x in (" ".join(html.unescape(b).split()) for b in blocks) if x)
 
 
-def learn_weights(pages: DataFrame, max_pages: int = 2000, html_column: str = "html") -> dict[str, float]:
+def learn_weights(
+    pages: DataFrame, max_pages: int = 2000, html_column: str = "html", max_kinds: int = 5000
+) -> dict[str, float]:
     """Score per kind of token from at most ``max_pages`` pages that mark their article.
 
+    Pages may use any number of made-up tags; those beyond the ``max_kinds`` most frequent
+    kinds in articles keep the score of a tag nothing is known about.
+
     A kind's score compares its share of article tokens with its share of all others; words
     are kept positive and tags negative.
     """
@@ -265,7 +307,7 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000, html_column: str = "h
     if last is None:
         return {}
     counted = marked.filter(mark <= last).mapInArrow(count, "kind string, inside long, outside long")
-    rows = counted.groupBy("kind").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).orderBy(F.desc("i"), "kind").limit(500).collect()
+    rows = counted.groupBy("kind").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).orderBy(F.desc("i"), "kind").limit(max_kinds).collect()
     weights = {}
     for r in rows:
         share = (r.i + 1) / (r.i + r.o + 2)  # how often such a token stands in an article
@@ -276,7 +318,8 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000, html_column: str = "h
 def extract(pages: DataFrame, weights: dict[str, float], html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The ``keep`` columns, ``text`` and its length ``n_chars`` per page.
 
-    NULL and empty pages, and pages without any article text, give an empty text.
+    NULL and empty pages, and pages without any article text, give an empty text. Of equally
+    good regions the first counts; repeated rows give a row each, an empty table none.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
