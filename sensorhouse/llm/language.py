@@ -100,16 +100,16 @@ def viterbi(scores: np.ndarray, starts: np.ndarray, sizes: np.ndarray, penalty:
     longest first. All documents advance by one word per step.
     """
     n, kinds = len(starts), scores.shape[1]
-    value, came = np.zeros((n, kinds), np.float32), np.zeros((len(scores), kinds), np.int8)
+    value, came = np.zeros((n, kinds), np.float32), np.zeros((len(scores), kinds), np.int16)
     active = np.searchsorted(-sizes, -np.arange(sizes[0] if n else 0), "left")
-    own = np.arange(kinds, dtype=np.int8)
+    own = np.arange(kinds, dtype=np.int16)
     for t, k in enumerate(active):
         at, v = starts[:k] + t, value[:k]
         best = v.argmax(1)
         jump = v[np.arange(k), best][:, None] - penalty
         came[at] = np.where(v >= jump, own, best[:, None])
         value[:k] = np.maximum(v, jump) + scores[at]
-    labels, state = np.zeros(len(scores), np.int8), value.argmax(1)
+    labels, state = np.zeros(len(scores), np.int16), value.argmax(1)
     for t in range(len(active) - 1, -1, -1):
         at = starts[: active[t]] + t
         labels[at] = state[: active[t]]
@@ -146,8 +146,9 @@ def train(
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), blobs], ["lang", "counts"])
 
     totals: dict[str, np.ndarray] = {}
-    chosen = usable.filter(mark <= last).select("lang", "text")
-    for r in chosen.mapInArrow(count, "lang string, counts binary").toLocalIterator():
+    # All documents of a language meet in one task, which makes one row of them.
+    chosen = usable.filter(mark <= last).select("lang", "text").repartition("lang")
+    for r in chosen.mapInArrow(count, "lang string, counts binary").collect():
         totals[r.lang] = totals.get(r.lang, 0) + np.frombuffer(bytes(r.counts), np.int64)
     languages = sorted(totals)
     counts = np.array([totals[name] for name in languages], float)
