@@ -2,7 +2,10 @@
 
 Each stage takes the documents its predecessor kept and returns the ones it keeps, with
 the same columns; the last returns the packed sequences. Stages are written as Parquet and
-read again, so a failed run can resume from the last finished one.
+read again, so a named run that failed resumes after the last finished stage.
+
+NULL and empty texts are documents without words: scored, compared and mixed like others.
+Rows repeated in full are copies of which one stays. Empty input gives no sequences.
 """
 
 from __future__ import annotations
@@ -10,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorhouse.llm import exact_dedup, jobs, mixing, packing, quality, simhash
-from sensorhouse.session import new_run_path
+from sensorhouse.session import new_run_path, table_path
+from sensorhouse.sources.tables import table_exists
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,12 +52,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; returns the packed sequences as stored."""
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table; returns the packed sequences as stored.
+
+    Without a ``name`` every run starts anew. With one, stages that an earlier run of that
+    name has finished are read instead of computed.
+    """
     docs = jobs.read(spark, sf_dir, "documents")
-    root = new_run_path(spark, "corpus")
-    for name, stage in STAGES:
-        path = f"{root}/{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+    root = table_path(spark, "corpus", name) if name else new_run_path(spark, "corpus")
+    for step, stage in STAGES:
+        path = f"{root}/{step}"
+        if not table_exists(spark, path):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
