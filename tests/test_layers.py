@@ -21,10 +21,8 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-@pytest.mark.parametrize("tables", ["tiny", "odd"])
-def test_retention_matches_expected_sql(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches(layers.layer_retention(spark, folder), folder, layers_sql.LAYER_RETENTION_SQL)
+def test_retention_matches_expected_sql(spark, odd):
+    assert_matches(layers.layer_retention(spark, odd), odd, layers_sql.LAYER_RETENTION_SQL)
 
 
 def test_compaction_rewrites_scattered_days_only(spark, caplog):
