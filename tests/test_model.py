@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from sensorhouse.plans import model
 from sensorhouse.plans.sensor import sensor_silver_frame
 
@@ -16,3 +19,17 @@ def test_train_generalises_and_score_covers_silver(spark, small):
     assert scored.count() == sensor_silver_frame(spark, small).count()
     probs = scored.selectExpr("min(anomaly_probability) lo", "max(anomaly_probability) hi").first()
     assert 0.0 <= probs.lo <= probs.hi <= 1.0
+
+
+def test_a_changed_input_trains_a_new_model(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    readings = spark.read.parquet(f"{tiny}/sensor_readings.parquet")
+    modified = lambda: os.path.getmtime(f"{model.model_path(spark, folder)}/metadata/_SUCCESS")
+    readings.write.parquet(f"{folder}/sensor_readings.parquet")
+    model.anomaly_classifier_score(spark, folder)
+    first = modified()
+    model.anomaly_classifier_score(spark, folder)
+    assert modified() == first
+    readings.filter("batch_id < 20").write.mode("overwrite").parquet(f"{folder}/sensor_readings.parquet")
+    model.anomaly_classifier_score(spark, folder)
+    assert modified() > first

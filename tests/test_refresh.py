@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sensorhouse.plans import incremental_sql, refresh, rollback, sensor_sql
 from sensorhouse.plans.common import load
 from sensorhouse.plans.pipeline import SENSOR_TABLES, store_sensor_layers
-from sensorhouse.sources.tables import append_bronze, partition_files, read_table
+from sensorhouse.sources.tables import WriteVerificationError, append_bronze, partition_files, read_table, replace_table, verify_write
 from tests.oracle import assert_matches, normalize
 
 NOW = datetime(2025, 5, 1, tzinfo=timezone.utc)
@@ -123,3 +123,11 @@ def test_a_load_repeated_on_another_day_is_stored_once(spark):
     append_bronze(later, path, 1)
     got = {(r.batch_id, str(r.ingestion_date)): r["count"] for r in read_table(spark, path).groupBy("batch_id", "ingestion_date").count().collect()}
     assert got == {(1, "2025-03-12"): 3, (2, "2025-03-12"): 3}
+
+
+def test_a_table_that_lost_rows_is_noticed(spark):
+    path = f"{scratch()}/t"
+    replace_table(spark.range(5), path)
+    assert verify_write(spark, path, 5) == 5
+    with pytest.raises(WriteVerificationError, match="expected 6 rows, read back 5"):
+        verify_write(spark, path, 6)
