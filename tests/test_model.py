@@ -1,11 +1,15 @@
-"""The anomaly classifier: held-out quality and complete scoring."""
+"""The anomaly classifier and the health forecast: quality on rows kept apart, complete results."""
 
 from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, timedelta
 
-from sensorhouse.plans import model
+from pyspark.sql import functions as F
+
+from sensorhouse.operators import forecast
+from sensorhouse.plans import model, sensor
 from sensorhouse.plans.sensor import sensor_silver_frame
 
 
@@ -33,3 +37,42 @@ def test_a_changed_input_trains_a_new_model(spark, tiny):
     readings.filter("batch_id < 20").write.mode("overwrite").parquet(f"{folder}/sensor_readings.parquet")
     model.anomaly_classifier_score(spark, folder)
     assert modified() > first
+
+
+START = date(2025, 3, 25)
+
+
+def test_health_forecast_beats_the_last_known_class(spark, small, monkeypatch):
+    got = model.sensor_health_forecast(spark, small)
+    daily = sensor.daily_metrics_frame(spark, small)
+    known = {r.sensor_id for r in daily.filter(F.col("date") < F.lit(START)).select("sensor_id").distinct().collect()}
+    rows = got.collect()
+    assert {(r.sensor_id, r.date) for r in rows} == {(s, START + timedelta(days=n)) for s in known for n in range(7)}
+    assert len(rows) == 7 * len(known) and {r.predicted_health for r in rows} <= set(forecast.CLASSES)
+    right = (
+        got.join(daily.select("sensor_id", "date", "sensor_health_score"), ["sensor_id", "date"])
+        .agg(*[F.avg((F.col(c) == F.col("sensor_health_score")).cast("int")) for c in ("predicted_health", "last_health")])
+        .first()
+    )
+    assert right[0] > right[1]
+    # The saved model is used again, and later days have no influence.
+    monkeypatch.setattr(forecast, "train", None)
+    assert sorted(model.sensor_health_forecast(spark, small).collect()) == sorted(rows)
+
+
+def test_later_days_do_not_change_the_forecast(spark, small):
+    daily = sensor.daily_metrics_frame(spark, small).filter("crc32(sensor_id) % 4 = 0").checkpoint()
+    early = daily.filter(F.col("date") < F.lit(START))
+    of = lambda rows: sorted(forecast.forecast(rows, forecast.train(rows, START), START).collect())
+    assert of(daily) == of(early)
+
+
+def test_last_health_of_ties_and_without_a_model(spark):
+    # Made-up metrics of one sensor: two rows on the last day, equal in readings.
+    columns = "date string, location string, sensor_type string, total_readings long, sensor_health_score string"
+    rows = [("2025-03-20", "a", "x", 9, "HEALTHY"), ("2025-03-21", "b", "x", 5, "CRITICAL"), ("2025-03-21", "a", "y", 5, "WARNING")]
+    daily = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "'s' as sensor_id", "50D as avg_battery_level", "3D as avg_signal_strength"
+    ).withColumn("date", F.to_date("date"))
+    assert {r.predicted_health for r in forecast.forecast(daily, None, START).collect()} == {"WARNING"}
+    assert forecast.train(daily.limit(0), START) is None
