@@ -8,10 +8,12 @@ many phrases, so the minimum hashes of their phrase sets agree in many places.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +22,17 @@ from sensorhouse.llm.rows import text_of
 
 PLACES = 128
 EMPTY = 0xFFFF
-LONG_WORD = 48
+# Past its first 12 bytes, a word is cut after the next byte of this set. As cuts follow the
+# bytes, one added character moves few of them.
+CUTS = re.escape(bytes(range(33, 256, 4)))
+SYMBOL = re.compile(rb"[^\x20\x09-\x0D]{12,60}?[" + CUTS + rb"]|[^\x20\x09-\x0D]{1,61}")
 # Id ranges per shuffle partition; more of them even out the partitions.
 RANGES = 8
 
 
 def symbols(text: str) -> list[bytes]:
-    """The words of a text; overlong ones, as in scripts without spaces, in pieces."""
-    words = text.encode("utf-8", "replace").split()
-    if words and max(map(len, words)) > LONG_WORD:
-        step = [6 if len(w) > LONG_WORD else LONG_WORD for w in words]
-        words = [w[i : i + n] for w, n in zip(words, step) for i in range(0, len(w), n)]
-    return words
+    """The words of a text; long ones, as in scripts without spaces, in pieces."""
+    return SYMBOL.findall(text.encode("utf-8", "replace"))
 
 
 def parse(text: str, known: set[bytes], phrase: bytes = b"") -> bytes:
@@ -83,17 +84,26 @@ def with_next(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
         text_of(f"`{text}`").alias("text"),
     )
     n = RANGES * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.agg(F.percentile_approx("id", [i / n for i in range(1, n)] or [0.5], 10_000)).first()[0] or []
-    bounds = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts))]).cast("array<bigint>")
-    rows = rows.withColumn("bucket", F.size(F.filter(bounds, lambda c: c < F.col("id"))))
+    cuts = rows.agg(F.percentile_approx("id", [i / n for i in range(1, n)] or [0.5], max(10_000, n))).first()[0] or []
+    bounds = np.array(sorted(set(cuts)), np.int64)
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy()))
+
+    rows = rows.withColumn("bucket", range_of("id"))
     firsts = rows.groupBy("bucket").agg(F.min("id").alias("id")).orderBy("bucket").collect()  # one row per range
     if not firsts:
         return rows.select("bucket", F.lit(False).alias("ahead"), "doc_id", "id", "text")
     before = {r.id: firsts[i - 1].bucket for i, r in enumerate(firsts)}
-    lead = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
+
+    @F.pandas_udf("int")
+    def range_before(ids: pd.Series) -> pd.Series:
+        return ids.map(before).astype("Int32")
+
     places = F.array(
         F.struct(F.col("bucket"), F.lit(False).alias("ahead")),
-        F.struct(F.try_element_at(lead, F.col("id")).alias("bucket"), F.lit(True).alias("ahead")),
+        F.struct(range_before("id").alias("bucket"), F.lit(True).alias("ahead")),
     )
     return (
         rows.select(F.explode(places).alias("at"), "doc_id", "id", "text")
