@@ -123,7 +123,11 @@ def _range_buckets(
         qs = [i / buckets for i in range(1, buckets)]
         got = sample.approxQuantile("k", qs, 0.001) if total else []
         arr = F.array(*[F.lit(float(b)) for b in got]) if got else F.array().cast("array<double>")
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < key)), F.lit(0))
+    # Every step-th bound first, then the few bounds after the last of those below the key.
+    step = math.isqrt(buckets) + 1
+    below = lambda bounds: F.coalesce(F.size(F.filter(bounds, lambda b: b < key)), F.lit(0))
+    coarse = below(F.filter(arr, lambda _, i: i % step == step - 1)) * step
+    return coarse + below(F.slice(arr, coarse + 1, step))
 
 
 def cluster_table(
@@ -139,9 +143,11 @@ def cluster_table(
 
     Each column is cut into ranges of about equal rows (quantiles of a bounded sample), at
     least six of them, and every file holds the rows of one cell: one range of each column.
-    A filter on any one column therefore skips most files, also at a range's edge. Within a
-    file, rows are in Z-order, which narrows its row groups in all columns. ``df`` is read
-    several times (count, samples, rewrite), so it should be a stored table.
+    A filter on any one column therefore skips most files, also at a range's edge. A cell with
+    more rows than a file should hold, as a busy key makes, is spread by row hash over several
+    files, each written by its own task. Within a file, rows are in Z-order, which narrows its
+    row groups in all columns. ``df`` is read several times (count, samples, cell sizes,
+    rewrite), so it should be a stored table.
     """
     use_timestamp_statistics(spark)
     total = df.count()
@@ -152,10 +158,19 @@ def cluster_table(
         cell = cell * ranges + _range_buckets(df, c, ranges, total)
     z = _bit_interleave([_range_buckets(df, c, 1 << bits, total) for c in columns], bits)
     keyed = df.withColumns({"_cell": cell.cast("int"), "_z": z})
+    per_file = math.ceil(total / max(wanted, 1))
+    cells, files = [], 0
+    for r in keyed.groupBy("_cell").count().collect():  # one row per cell, fewer than files
+        parts = math.ceil(r["count"] / per_file)
+        cells.append((r["_cell"], files, parts))
+        files += parts
+    places = F.broadcast(spark.createDataFrame(cells, "_cell int, _first int, _parts int"))
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_parts")).cast("int")
     (
-        keyed.repartitionById(ranges ** len(columns), F.col("_cell"))
+        keyed.join(places, "_cell")
+        .repartitionById(max(files, 1), F.col("_first") + part)
         .sortWithinPartitions("_z", *columns)
-        .drop("_cell", "_z")
+        .select(*df.columns)
         .write.mode("overwrite")
         .parquet(out)
     )

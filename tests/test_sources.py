@@ -174,6 +174,30 @@ def test_zorder_lets_filters_on_either_column_skip_files(spark):
     assert hour_hits < len(files) / 2
 
 
+def test_a_busy_sensor_is_clustered_into_several_files(spark):
+    name = F.when(F.col("id") % 3 == 0, "BUSY").otherwise(F.format_string("S%03d", F.col("id") % 100))
+    df = spark.range(12_000).select(
+        name.alias("sensor_id"), (F.lit(1740787200) + F.col("id") % 7).cast("timestamp").alias("timestamp"), "id"
+    )
+    out = os.path.join(scratch(), "busy")
+    clustered = layout.cluster_table(spark, df, out, ["sensor_id", "timestamp"], num_files=60)
+    assert sorted(map(tuple, clustered.collect())) == sorted(map(tuple, df.collect()))
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(os.path.join(out, "part-*.parquet"))]
+    assert max(sizes) < 2 * 12_000 / 60
+    none = layout.cluster_table(spark, df.filter("id < 0"), os.path.join(scratch(), "none"), ["sensor_id", "timestamp"])
+    assert none.count() == 0
+
+
+@pytest.mark.parametrize("buckets", [2, 6, 64])
+def test_range_buckets_count_the_bounds_below(spark, buckets):
+    df = spark.range(500).select((F.col("id") * 7 % 500).alias("v")).union(spark.sql("select null"))
+    got = df.select("v", layout._range_buckets(df, "v", buckets, 501).alias("b")).collect()
+    bounds = df.approxQuantile("v", [i / buckets for i in range(1, buckets)], 0.001)
+    assert all(r.b == (0 if r.v is None else sum(x < r.v for x in bounds)) for r in got)
+    unknown = df.filter("v is null")
+    assert [r.b for r in unknown.select(layout._range_buckets(unknown, "v", buckets, 1).alias("b")).collect()] == [0]
+
+
 def test_retention_keeps_the_cut_off_day(spark):
     rows = [(date(2025, 3, 17),), (date(2025, 3, 16),), (date(2025, 6, 15),)]
     df = spark.createDataFrame(rows, "ingestion_date date")
