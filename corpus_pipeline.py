@@ -10,9 +10,13 @@ Rows repeated in full are copies of which one stays. Empty input gives no sequen
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sensorhouse.llm import exact_dedup, jobs, mixing, packing, quality, simhash
+from sensorhouse.llm.rows import WORD, text_of
 from sensorhouse.session import new_run_path, table_path
 from sensorhouse.sources.tables import table_exists
 
@@ -52,17 +56,51 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
-    """All stages over the ``documents`` table; returns the packed sequences as stored.
+def stage_tables(spark: SparkSession, sf_dir: str, name: str | None = None) -> list[DataFrame]:
+    """The ``documents`` table and what each stage made of it, as stored.
 
     Without a ``name`` every run starts anew. With one, stages that an earlier run of that
     name has finished are read instead of computed.
     """
-    docs = jobs.read(spark, sf_dir, "documents")
+    tables = [jobs.read(spark, sf_dir, "documents")]
     root = table_path(spark, "corpus", name) if name else new_run_path(spark, "corpus")
     for step, stage in STAGES:
         path = f"{root}/{step}"
         if not table_exists(spark, path):
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+            stage(spark, tables[-1], sf_dir).write.mode("overwrite").parquet(path)
+        tables.append(spark.read.parquet(path))
+    return tables
+
+
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """All stages over the ``documents`` table; returns the packed sequences as stored.
+
+    A run with a ``name`` resumes after the last stage that it finished before.
+    """
+    return stage_tables(spark, sf_dir, name)[-1]
+
+
+def report(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """What each stage keeps of each source: ``step, stage, source, documents, words,
+    documents_share, words_share``.
+
+    Step 0 is the input, whose counts the shares refer to (NULL where it has no words). A
+    document that mixing repeats counts each time. Packing keeps the documents that have a
+    piece in a sequence. A source that a stage removes in full has a row of zeros.
+    """
+    tables = stage_tables(spark, sf_dir, name)
+    packed = tables[-1].select(F.col("doc_id").alias("packed")).distinct()
+    tables[-1] = tables[-2].join(packed, F.col("doc_id").eqNullSafe(F.col("packed")), "left_semi")
+    words = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
+    counts = reduce(DataFrame.unionAll, [
+        docs.groupBy("source").agg(F.count("*").alias("documents"), F.sum(words).alias("words")).select(F.lit(i).alias("step"), "*")
+        for i, docs in enumerate(tables)
+    ])
+    # Every source of the input at every step, so that removed ones show as zeros.
+    steps = F.sequence(F.lit(0), F.lit(len(STAGES)))
+    zeros = tables[0].select("source").distinct().select(F.explode(steps).alias("step"), "source", F.lit(0), F.lit(0))
+    kept = counts.unionAll(zeros).groupBy("step", "source").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words"))
+    first = Window.partitionBy("source").orderBy("step")
+    share = lambda c: F.try_divide(F.col(c), F.first(c).over(first)).alias(f"{c}_share")
+    stages = F.array(*[F.lit(stage) for stage in ["documents", *(stage for stage, _ in STAGES)]])
+    return kept.select("step", stages[F.col("step")].alias("stage"), "source", "documents", "words", share("documents"), share("words"))
