@@ -6,13 +6,15 @@ into memory; within a group, a dictionary holds the smallest document of each wi
 Only windows that can repeat are sent around. Every window has one anchor, the short word
 sequence anywhere in it with the smallest hash, and windows are grouped by anchor. Equal
 windows have equal anchors, so windows whose anchor stands in one document only are unique,
-and a run of neighbouring windows around one anchor travels as one piece of text. Where an
-anchor leaves a group too large, its windows are grouped by the hash of the whole window.
+and a run of neighbouring windows around one anchor travels as one piece of text. A piece that
+a document repeats travels once, with all its places. Where an anchor leaves a group too large,
+its windows are grouped by the hash of the whole window.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -102,23 +104,25 @@ def without_repeats(
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "id", "digest", "start", "words"]
+        names = ["part", "id", "digest", "starts", "words"]
         for batch in batches:
             for doc, digest, value, small, large in zip(*(batch.column(i) for i in range(5))):
                 words = _split(value.as_py())
                 hashes, first, last = anchors(words, window, anchor)
                 hashes = hashes.view(np.int64)
                 few, many = (np.isin(hashes, x.values.to_numpy(zero_copy_only=False)) for x in (small, large))
-                parts = hashes[few].tolist()
-                starts = first[few].tolist()
-                texts = [b" ".join(words[a : b + window]) for a, b in zip(starts, last[few].tolist())]
+                # Group and places of each piece; equal pieces have equal anchors, so they share a group.
+                pieces: dict[bytes, tuple[int, array]] = {}
+                for part, a, b in zip(hashes[few].tolist(), first[few].tolist(), last[few].tolist()):
+                    pieces.setdefault(b" ".join(words[a : b + window]), (part, array("i")))[1].append(a)
                 for a, b in zip(first[many].tolist(), last[many].tolist()):
                     for i in range(a, b + 1):
-                        texts.append(whole := b" ".join(words[i : i + window]))
-                        parts.append(xxhash.xxh64_intdigest(whole) - (1 << 63))
-                        starts.append(i)
+                        whole = b" ".join(words[i : i + window])
+                        pieces.setdefault(whole, (xxhash.xxh64_intdigest(whole) - (1 << 63), array("i")))[1].append(i)
+                parts = pa.array([part for part, _ in pieces.values()], pa.int64())
+                places = pa.array([at.tobytes() for _, at in pieces.values()], pa.binary())
                 ids = [pa.array(np.full(len(parts), x.as_py(), np.int64)) for x in (doc, digest)]
-                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), *ids, pa.array(starts, pa.int32()), pa.array(texts, pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([parts, *ids, places, pa.array(pieces, pa.binary())], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come by group and then by id, so a window is first reached by its smallest document."""
@@ -126,7 +130,7 @@ def without_repeats(
         for batch in batches:
             out: list[tuple] = []
             columns = [c.to_pylist() for c in batch.columns]
-            for of, doc, digest, start, text_part in zip(*columns):
+            for of, doc, digest, starts, text_part in zip(*columns):
                 if of != part:
                     part, seen = of, {}
                 words, repeated = text_part.split(b" "), 0
@@ -134,19 +138,19 @@ def without_repeats(
                     if seen.setdefault(b" ".join(words[i : i + window]), doc) < doc:
                         repeated |= 1 << i
                 if repeated:
-                    out.append((doc, digest, start, repeated))
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64()]
+                    out.append((doc, digest, starts, repeated))
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64()]
             found = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], ["id", "digest", "start", "repeated"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], ["id", "digest", "starts", "repeated"])
 
     keys = ["id", "digest"]
     pieces = rows.join(shared, keys).select("id", "digest", "text", "small", "large")
-    pieces = pieces.mapInArrow(cut, "part long, id long, digest long, start int, words binary")
+    pieces = pieces.mapInArrow(cut, "part long, id long, digest long, starts binary, words binary")
     removed = (
         pieces.repartition("part").sortWithinPartitions("part", "id")
-        .mapInArrow(compare, "id long, digest long, start int, repeated long")
-        .groupBy(*keys).agg(F.collect_set(F.struct("start", "repeated")).alias("repeats"))
-        .select(*keys, F.col("repeats.start").alias("starts"), F.col("repeats.repeated").alias("repeated"))
+        .mapInArrow(compare, "id long, digest long, starts binary, repeated long")
+        .groupBy(*keys).agg(F.collect_set(F.struct("starts", "repeated")).alias("repeats"))
+        .select(*keys, F.col("repeats.starts").alias("starts"), F.col("repeats.repeated").alias("repeated"))
     )
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +161,9 @@ def without_repeats(
                 n = len(words)
                 if starts.is_valid:
                     edges = np.zeros(n + 1, np.int64)
-                    at, bits = (x.values.to_numpy(zero_copy_only=False) for x in (starts, repeated))
+                    places = starts.values.to_pylist()
+                    at = np.frombuffer(b"".join(places), np.int32)
+                    bits = np.repeat(repeated.values.to_numpy(zero_copy_only=False), [len(x) // 4 for x in places])
                     for i in range(window - anchor + 1):
                         hit = at[(bits >> i) & 1 == 1] + i
                         np.add.at(edges, hit, 1)
