@@ -31,11 +31,10 @@ MERGED_SILVER_COLUMNS = [
 ]
 
 
-def latest_cleaned(bronze: DataFrame, now: datetime, per: tuple = ()) -> DataFrame:
+def latest_cleaned(bronze: DataFrame, now: datetime) -> DataFrame:
     """Bronze rows cleaned by the silver rules, one per normalised (sensor, instant):
-    the highest bronze record id. With ``per``, within each value of those columns."""
-    silver = cleaning.sensor_silver(bronze, now, per=per)
-    return incremental.latest_per_key(silver, [*per, *SILVER_KEYS], ("bronze_record_id",))
+    the highest bronze record id."""
+    return incremental.latest_per_key(cleaning.sensor_silver(bronze, now), SILVER_KEYS, ("bronze_record_id",))
 
 
 def upsert_load(spark: SparkSession, path: str, load_bronze: DataFrame, now: datetime) -> None:
@@ -60,26 +59,31 @@ def merge_cleaned_load(spark: SparkSession, path: str, source: DataFrame) -> Non
     overwrite_partitions(materialize(merged), path, ("date",))
 
 
+def merge_pending_loads(spark: SparkSession, path: str, bronze: DataFrame, now: datetime) -> None:
+    """Upsert several loads into stored silver, with the result of one after the other.
+
+    Each load is cleaned on its own. As an upsert replaces whole rows, only the last load
+    that brings a key decides it: the loads meet in one upsert, which rewrites a day once
+    and not once for every load with late readings of it.
+    """
+    cleaned = cleaning.sensor_silver(bronze, now, per=("batch_id",))
+    last = incremental.latest_per_key(cleaned, SILVER_KEYS, ("batch_id", "bronze_record_id")).drop("batch_id")
+    staged = new_run_path(spark, "cleaned-loads")
+    last.write.parquet(staged)
+    merge_cleaned_load(spark, path, read_table(spark, staged, last.schema))
+
+
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, initial_loads: int = 10, now: datetime | None = None
 ) -> DataFrame:
-    """Build silver from the first ``initial_loads`` loads, then upsert every later load
+    """Build silver from the first ``initial_loads`` loads, then upsert the later loads
     in order, each cleaned on its own. Returns the stored silver."""
     now = run_time(now)
     bronze = sensor_bronze(spark, data_dir)
     path = store(spark, data_dir, "silver", "sensor_silver_merged")
     initial = cleaning.sensor_silver(bronze.filter(F.col("batch_id") <= initial_loads), now)
     replace_table(initial, path, ("date",))
-    # Every later load cleaned on its own, all in one distributed pass (the load number is
-    # part of every dedup key), stored by load; then the loads are merged one by one in
-    # order, each reading only its own partition.
-    pending = latest_cleaned(bronze.filter(F.col("batch_id") > initial_loads), now, per=("batch_id",))
-    staged = new_run_path(spark, "cleaned-loads")
-    replace_table(pending, staged, ("batch_id",))
-    cleaned = read_table(spark, staged, pending.schema)
-    later = [r["batch_id"] for r in cleaned.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for batch in later:
-        merge_cleaned_load(spark, path, cleaned.filter(F.col("batch_id") == batch).drop("batch_id"))
+    merge_pending_loads(spark, path, bronze.filter(F.col("batch_id") > initial_loads), now)
     return read_table(spark, path, initial.schema).select(*MERGED_SILVER_COLUMNS)
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+from datetime import datetime
+
 import pytest
 
 from sensorhouse.operators import incremental
 from sensorhouse.plans import incremental as jobs
 from sensorhouse.plans import incremental_sql
+from sensorhouse.plans.sensor import sensor_bronze
 from tests.oracle import assert_matches
 
 CASES = [
@@ -28,6 +32,24 @@ def test_odd_rows(spark, odd, job, sql, ordered):
     assert_matches(job(spark, odd), odd, sql, ordered=ordered)
 
 
+def test_pending_loads_give_what_one_load_after_another_gives(spark, tiny, monkeypatch):
+    writes, write = [], jobs.overwrite_partitions
+    monkeypatch.setattr(jobs, "overwrite_partitions", lambda *args: (writes.append(args), write(*args)))
+    together = jobs.silver_incremental_merge(spark, tiny, initial_loads=36)
+    columns = together.columns
+    together = sorted(map(repr, together.collect()))
+    assert len(writes) == 1  # A day is rewritten once, however many loads bring late readings of it.
+
+    now, path = datetime(2025, 4, 15), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bronze = sensor_bronze(spark, tiny)
+    jobs.replace_table(jobs.cleaning.sensor_silver(bronze.filter("batch_id <= 36"), now), path, ("date",))
+    later = bronze.filter("batch_id > 36").select("batch_id").distinct().orderBy("batch_id").collect()
+    assert len(later) > 1
+    for load in later:
+        jobs.upsert_load(spark, path, bronze.filter(bronze.batch_id == load.batch_id), now)
+    assert sorted(map(repr, spark.read.parquet(path).select(*columns).collect())) == together
+
+
 SCHEMA = "k string, t int, v double, w string"
 
 
