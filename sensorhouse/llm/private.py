@@ -283,7 +283,7 @@ def _beside_base(rows: DataFrame) -> DataFrame:
     )
 
 
-def _chosen(rows: DataFrame, sample: int, precision: float) -> DataFrame | None:
+def _chosen(rows: DataFrame, precision: float) -> DataFrame | None:
     """``row, start, kind, end, p`` of candidates the trees accept; None if there is nothing to learn."""
     proposed = _beside_base(rows).select(
         "*", _plain(F.col("c.source"), F.col("c.found")).alias("plain"), _kind(F.col("c.source"), F.col("c.found")).alias("kind")
@@ -296,17 +296,19 @@ def _chosen(rows: DataFrame, sample: int, precision: float) -> DataFrame | None:
         "row", "c", "kind", "possible", label.alias("label"), F.exists("base", lambda b: _overlap(b, F.col("c"))).alias("taken"),
         *[column.alias(name) for name, column in features.items()],
     )
-    table = VectorAssembler(inputCols=list(features), outputCol="features").transform(table)
-    mark = F.xxhash64("c.found", "c.before")
-    learn = materialize(table.filter("label is not null").select("features", "label", mark.alias("mark")).orderBy("mark", "label").limit(sample))
-    fit = learn.filter("mark % 5 <> 0")
+    as_vector = VectorAssembler(inputCols=list(features), outputCol="features")
+    # Many candidates look alike to the trees: each form is learned once, weighted by their number.
+    apart = F.xxhash64("c.found", "c.before") % 5 == 0
+    forms = table.filter("label is not null").groupBy(*features, "label", apart.alias("apart")).agg(F.count("*").cast("double").alias("weight"))
+    learn = materialize(as_vector.transform(forms.orderBy(*features, "label", "apart")))
+    fit = learn.filter("not apart")
     if fit.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3, cacheNodeIds=False).fit(fit)
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=3, cacheNodeIds=False, weightCol="weight").fit(fit)
     p = vector_to_array("probability")[1]
     bins = (
-        model.transform(learn.filter("mark % 5 = 0")).groupBy(F.floor(p * 100).alias("bin"))
-        .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("bin")).collect()
+        model.transform(learn.filter("apart")).groupBy(F.floor(p * 100).alias("bin"))
+        .agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all")).orderBy(F.desc("bin")).collect()
     )  # at most 101 rows
     right = total = 0
     threshold = 1.01
@@ -314,7 +316,7 @@ def _chosen(rows: DataFrame, sample: int, precision: float) -> DataFrame | None:
         right, total = right + r.right, total + r["all"]
         if right >= precision * total:
             threshold = r.bin / 100
-    accepted = model.transform(table.filter("possible and not taken")).withColumn("p", p).filter(F.col("p") >= max(threshold, 0.5))
+    accepted = model.transform(as_vector.transform(table.filter("possible and not taken"))).withColumn("p", p).filter(F.col("p") >= max(threshold, 0.5))
     return accepted.select("row", F.col("c.start").alias("start"), "kind", F.col("c.end").alias("end"), "p")
 
 
@@ -353,15 +355,13 @@ def _without_overlap(extra: DataFrame) -> DataFrame:
     )
 
 
-def personal_data(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 20_000, precision: float = 0.98
-) -> DataFrame:
+def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", precision: float = 0.98) -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base, spans`` per row of ``docs``.
 
     ``base`` and ``spans`` are arrays of (start, kind, end) in order of start and kind, the
     second with the spans the trees add; added spans never overlap base ones, and of
-    overlapping additions the likeliest stays. The trees are fitted on at most ``sample``
-    candidates and must reach ``precision`` on those kept apart. NULL and empty texts have no spans.
+    overlapping additions the likeliest stays. The trees are fitted on all candidates
+    with a label but a fifth, and must reach ``precision`` on that fifth. NULL and empty texts have no spans.
     """
     plain = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), text_of(f"`{text}`").alias("text"))
     found = plain.select(
@@ -373,7 +373,7 @@ def personal_data(
             F.array_sort(F.concat(*KINDS)).alias("base"), "proposed",
         )
     )
-    extra = _chosen(rows, sample, precision)
+    extra = _chosen(rows, precision)
     kept = rows.drop("proposed")
     if extra is None:
         return kept.drop("row").withColumn("spans", F.col("base"))

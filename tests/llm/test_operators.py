@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from sensorhouse.llm import exact_dedup, language, mixing, packing, pages, passages, phrases, private, quality, simhash
 
@@ -449,6 +450,15 @@ def test_personal_data_next_to_other_numbers(spark, small):
     assert added_spans(spark, small, list(cases)) == list(cases.values())
 
 
+def test_personal_data_learns_from_all_candidates(spark, monkeypatch):
+    learned, fit = [], private.GBTClassifier.fit
+    monkeypatch.setattr(private.GBTClassifier, "fit", lambda self, df: (learned.append(df.agg(F.sum("weight")).first()[0]), fit(self, df))[1])
+    # Made-up addresses, and numbers too long for a phone or card.
+    text = F.concat(F.lit("mail u"), "id", F.lit("@example.com, code "), F.col("id") + 10**17, F.lit("000"))
+    private.personal_data(spark.range(15_000).select(F.col("id").alias("doc_id"), text.alias("text"))).count()
+    assert 23_000 < learned[0] < 25_000  # a fifth of 30,000 candidates is kept apart
+
+
 PAGE = """<!DOCTYPE html><html><head><title>x</title></head><body><header><a href=/>Site name</a></header>
 <nav><ul><li>Home<li>News</ul></nav><div id="cookie-notice">We use cookies, please accept them all now.</div>
 <div class="wrap"><div class="content"><h1>Big  news</h1><p>Short.</p><p>A long paragraph with many words &amp; signs that goes on.</p>
