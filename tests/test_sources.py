@@ -130,6 +130,11 @@ def test_csv_export_header_from_schema_and_quoting(spark):
     assert got == [(1, None, "plain"), (2, "a,b", 'say "hi"'), (3, "line\nbreak", "")]
 
 
+def test_csv_files_stay_of_moderate_size(spark):
+    files = export.export_csv(spark.range(0, 100, 1, 2), scratch() + "/csv", rows_per_file=20).collect()
+    assert sum(f.rows for f in files) == 100 and max(f.rows for f in files) == 20
+
+
 def test_compaction_keeps_rows_and_bounds_files(spark):
     src, out = os.path.join(scratch(), "src"), os.path.join(scratch(), "out")
     df = spark.range(0, 5000).select(
