@@ -135,6 +135,12 @@ def test_csv_files_stay_of_moderate_size(spark):
     assert sum(f.rows for f in files) == 100 and max(f.rows for f in files) == 20
 
 
+def test_json_of_a_table_in_many_parts_needs_no_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "repartition", None)
+    files = export.export_json(spark.range(0, 120, 1, 12), scratch() + "/json", 4).collect()
+    assert [f.rows for f in files] == [30] * 4
+
+
 def test_compaction_keeps_rows_and_bounds_files(spark):
     src, out = os.path.join(scratch(), "src"), os.path.join(scratch(), "out")
     df = spark.range(0, 5000).select(
