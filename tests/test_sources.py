@@ -327,6 +327,20 @@ def test_empty_load_is_logged_and_not_retried(spark):
         assert sorted((r.batch_id, r.rows) for r in log.collect()) == [(1, 1), (2, 0)]
 
 
+def test_loads_are_written_by_the_tasks_that_read_them(spark, monkeypatch):
+    from sensorhouse.plans.pipeline import ingest_sensor_loads
+    from sensorhouse.sources import tables
+
+    folder, balanced, prepare = scratch(), [], tables._prepare
+    monkeypatch.setattr(tables, "_prepare", lambda df, keys, order: (balanced.append(keys), prepare(df, keys, order))[1])
+    os.makedirs(f"{folder}/landing/batch_id=1")
+    with open(f"{folder}/landing/batch_id=1/f.json", "w") as f:  # made up for the test
+        f.write('[{"sensor_id": "S1", "sensor_type": "light", "timestamp": "2025-03-01T00:00:00"}]')
+    ingest_sensor_loads(spark, folder + "/landing", folder + "/bronze", {1: datetime(2025, 3, 1, tzinfo=timezone.utc)})
+    assert spark.read.parquet(folder + "/bronze").count() == 1
+    assert balanced == [None]  # only the small log of loads
+
+
 def test_retention_deletes_expired_partitions_only(spark, tiny):
     from datetime import date
 
