@@ -11,11 +11,14 @@ import os
 import tempfile
 from datetime import date, datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sensorhouse.operators import layout
+from sensorhouse.plans.common import load
 from sensorhouse.plans.pipeline import ingest_device_files, ingest_sensor_loads, read_sensor_bronze
 from sensorhouse.rules import SENSOR_LANDING_SCHEMA
 from sensorhouse.sources import export
@@ -353,3 +356,20 @@ def test_retention_deletes_expired_partitions_only(spark, tiny):
     assert days[0] >= "2025-03-17"
     expected = spark.read.parquet(os.path.join(tiny, "sensor_readings.parquet")).filter("to_date(ingestion_timestamp) >= '2025-03-17'")
     assert kept.count() == expected.count() > 0
+
+
+def test_a_task_scans_a_bounded_part_of_a_table(spark):
+    folder = scratch()
+    os.makedirs(f"{folder}/readings.parquet")
+    values = pa.table({"reading_value": np.random.default_rng(5).random(1_400_000)})
+    for part in range(2):  # 11 MB each
+        pq.write_table(values, f"{folder}/readings.parquet/part-{part}.parquet", use_dictionary=False)
+
+    def tasks(**conf) -> int:
+        session = spark.newSession()
+        for key, value in {"minPartitionNum": "1", **conf}.items():
+            session.conf.set(f"spark.sql.files.{key}", value)
+        return load(session, folder, "readings").rdd.getNumPartitions()
+
+    assert tasks() == 2
+    assert tasks(maxPartitionBytes="64MB") == 1  # the session's own size stays
