@@ -161,3 +161,8 @@ def test_sorted_write_rebalances_once_and_sorts_after(spark):
     df = spark.range(10).withColumn("day", F.lit("a"))
     prepared = tables._prepare(df, ("day",), ("id",))._jdf.queryExecution().optimizedPlan().toString()
     assert prepared.count("RebalancePartitions") == 1 and prepared.index("Sort") < prepared.index("RebalancePartitions")
+
+
+def test_bronze_summaries_do_not_sort_their_rows(spark, tiny):
+    assert "Sort [" not in plan_text(sensor.sensor_bronze_summary(spark, tiny))
+    assert "Sort [" not in plan_text(device.device_bronze_summary(spark, tiny))
