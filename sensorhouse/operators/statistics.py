@@ -143,65 +143,52 @@ def sigma_clipped_stats(
 
     Each pass computes the mean and sample std of a group's kept readings and drops
     readings farther than k std from the mean; a group stops when a pass drops nothing
-    or fewer than ``min_remaining`` readings remain. The kept set after any number of
-    passes is the readings inside the intersection of the passes' intervals, so the
-    state carried between passes is one interval per group (small) rather than a flag
-    per row; each pass joins the rows of the groups still clipping to that interval table.
-    The loop runs until no group is left.
+    or fewer than ``min_remaining`` readings remain. Its least and greatest reading tell
+    whether a pass would drop any, so only the groups with such a reading are joined to
+    their rows, and the next pass reads no more than what these rows left. The loop runs
+    until no group is left. ``rows`` is read twice, so it should be a stored table.
     """
     g = list(group_cols)
     dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SLOTS)).cast("int").alias("_slot")
-    base = materialize(rows.select(*g, F.col(value).alias("_x"), dealt).filter(F.col("_x").isNotNull()))
 
     def stats_of(data: DataFrame) -> DataFrame:
-        return data.groupBy(*g).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_m"), F.stddev_samp("_x").alias("_s")
+        reach = F.lit(k) * F.col("_s")
+        return (
+            data.groupBy(*g)
+            .agg(
+                F.count(F.lit(1)).alias("_n"),
+                F.avg("_x").alias("_m"),
+                F.stddev_samp("_x").alias("_s"),
+                F.min("_x").alias("_least"),
+                F.max("_x").alias("_most"),
+            )
+            .withColumns(
+                {
+                    "_lo": F.greatest(F.lit(float("-inf")), F.col("_m") - reach),
+                    "_hi": F.least(F.lit(float("inf")), F.col("_m") + reach),
+                }
+            )
+            .withColumn("_clips", (F.col("_least") < F.col("_lo")) | (F.col("_most") > F.col("_hi")))
+            .drop("_least", "_most")
         )
 
-    state = stats_of(base).select(
-        *g,
-        F.col("_n").alias("_n0"),
-        "_n",
-        "_m",
-        "_s",
-        F.lit(float("-inf")).alias("_lo"),
-        F.lit(float("inf")).alias("_hi"),
-        F.lit(0).alias("iterations"),
-        F.lit(True).alias("_active"),
-    )
-    state = materialize(state)
-    while True:
-        # Interval of this pass for groups still clipping.
-        clip = F.col("_active") & F.col("_s").isNotNull()
-        bounded = state.withColumns(
-            {
-                "_lo": F.when(clip, F.greatest("_lo", F.col("_m") - F.lit(k) * F.col("_s"))).otherwise(F.col("_lo")),
-                "_hi": F.when(clip, F.least("_hi", F.col("_m") + F.lit(k) * F.col("_s"))).otherwise(F.col("_hi")),
-            }
-        )
-        inside = join_group_stats(base, bounded.filter("_active").select(*g, "_lo", "_hi"), g).filter(
-            F.col("_x").between(F.col("_lo"), F.col("_hi"))
-        )
-        after = stats_of(inside).withColumnsRenamed({"_n": "_n2", "_m": "_m2", "_s": "_s2"})
-        active = F.col("_active")
-        left = F.when(active, F.coalesce("_n2", F.lit(0))).otherwise(F.col("_n"))
-        removed = F.col("_n") - left
+    kept = rows.select(*g, F.col(value).alias("_x"), dealt).filter(F.col("_x").isNotNull())
+    state = materialize(stats_of(kept).withColumns({"_n0": F.col("_n"), "iterations": F.lit(0)}))
+    finished = state.filter(~F.col("_clips"))
+    clipping = state.filter("_clips")
+    while not clipping.isEmpty():
+        inside = join_group_stats(kept, clipping.select(*g, "_lo", "_hi"), g).filter(F.col("_x").between(F.col("_lo"), F.col("_hi")))
+        kept = materialize(inside.select(*g, "_x", dealt))
+        left = F.coalesce("_n", F.lit(0))
+        before = clipping.select(*g, "_n0", (F.col("iterations") + 1).alias("iterations"))
         state = materialize(
-            bounded.join(after, g, "left").select(
-                *g,
-                "_n0",
-                left.alias("_n"),
-                F.when(active, F.col("_m2")).otherwise(F.col("_m")).alias("_m"),
-                F.when(active, F.col("_s2")).otherwise(F.col("_s")).alias("_s"),
-                "_lo",
-                "_hi",
-                (F.col("iterations") + F.when(removed > 0, 1).otherwise(0)).alias("iterations"),
-                (active & (removed > 0) & (left >= F.lit(min_remaining))).alias("_active"),
+            before.join(stats_of(kept), g, "left").withColumns(
+                {"_n": left, "_clips": F.coalesce("_clips", F.lit(False)) & (left >= F.lit(min_remaining))}
             )
         )
-        if state.filter("_active").isEmpty():
-            break
-    return state.select(
+        finished = finished.unionByName(state.filter(~F.col("_clips")))
+        clipping = state.filter("_clips")
+    return finished.select(
         *g,
         F.col("_n").alias("kept"),
         (F.col("_n0") - F.col("_n")).alias("removed"),

@@ -125,6 +125,22 @@ def test_sigma_clipping_matches_brute_force(spark):
             assert math.isclose(r["clipped_std"], std, rel_tol=1e-9)
 
 
+def test_sigma_clipping_joins_only_groups_with_outliers(spark, monkeypatch):
+    # Made-up readings: one sensor of twenty has a far outlier.
+    rows = [(f"S{s}", "2025-03-01", 20.0 + i % 5) for s in range(20) for i in range(30)] + [("S7", "2025-03-01", 900.0)]
+    joined, join = [], statistics.join_group_stats
+
+    def watched(data, stats, group_cols):
+        joined.extend(r["sensor_id"] for r in stats.select("sensor_id").collect())
+        return join(data, stats, group_cols)
+
+    monkeypatch.setattr(statistics, "join_group_stats", watched)
+    df = spark.createDataFrame(rows, "sensor_id string, date string, reading_value double")
+    got = {r["sensor_id"]: (r["kept"], r["removed"], r["iterations"]) for r in statistics.sigma_clipped_stats(df).collect()}
+    assert joined == ["S7"]
+    assert got == {f"S{s}": (30, int(s == 7), int(s == 7)) for s in range(20)}
+
+
 def test_hot_group_is_joined_by_several_tasks(spark):
     # Made-up readings: one sensor sends nearly all of a day.
     sensor = F.when(F.col("id") < 990, "HOT").otherwise("COLD")
