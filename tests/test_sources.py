@@ -161,6 +161,26 @@ def test_compaction_keeps_rows_and_bounds_files(spark):
         assert after <= min(before, math.ceil(rows / 1000))
 
 
+def test_compaction_joins_whole_files(spark, monkeypatch):
+    monkeypatch.setattr(layout, "PARTITIONS_PER_WRITE", 3)
+    src, out = os.path.join(scratch(), "src"), os.path.join(scratch(), "out")
+    # Made-up partition values: NULL, a quote and a slash.
+    names = F.array(F.lit(None), F.lit("it's"), F.lit("a/b"), F.lit("c"))
+    df = spark.range(4000).select("id", F.element_at(names, (F.col("id") % 4 + 1).cast("int")).alias("part"))
+    df.repartition(6).write.partitionBy("part").parquet(src)
+    compacted = layout.compact_table(spark, src, out, ["part"], rows_per_file=500)
+    assert compacted.exceptAll(df).isEmpty() and df.exceptAll(compacted).isEmpty()
+    # No row was dealt anew: rows that shared a file still do.
+    ids_of = lambda root: [set(pq.ParquetFile(f).read()["id"].to_pylist()) for f in glob.glob(f"{root}/part=*/*.parquet")]
+    new = ids_of(out)
+    assert len(new) == 8 and all(any(old <= ids for ids in new) for old in ids_of(src))
+    assert os.path.exists(f"{out}/_SUCCESS")
+    assert layout.compact_table(spark, src, out, ["part"]).count() == 4000  # replaced, not added to
+    # One file a partition, each written by a task of its own (numbers start anew after three partitions).
+    tasks = [os.path.basename(f).split("-")[1] for f in glob.glob(f"{out}/part=*/*.parquet")]
+    assert sorted(tasks) == ["00000", "00000", "00001", "00002"]
+
+
 def test_zorder_lets_filters_on_either_column_skip_files(spark):
     ids = [f"S{i:03d}" for i in range(60)]
     df = spark.range(0, 60 * 200).select(
