@@ -15,7 +15,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorhouse.session import new_run_path
+from sensorhouse.sources.tables import read_table
+
 CLASSES = ("HEALTHY", "WARNING", "CRITICAL")
+# The daily metrics that a forecast is made from.
+METRICS = [
+    "sensor_id", "date", "location", "sensor_type", "total_readings", "avg_battery_level", "avg_signal_strength", "sensor_health_score"
+]
 FEATURES = [
     "last_class", "last_battery", "last_signal", "mean_battery", "mean_signal", "battery_ahead", "healthy_share", "critical_share", "ahead"
 ]
@@ -39,7 +46,7 @@ def outlook(daily: DataFrame, start: date, days: int = 7) -> DataFrame:
             F.min_by(signal, latest).alias("last_signal"),
             F.avg(battery).alias("mean_battery"),
             F.avg(signal).alias("mean_signal"),
-            F.when(F.count_distinct("date") > 1, drift).otherwise(0.0).alias("drift"),
+            F.when(F.min("date") < F.max("date"), drift).otherwise(0.0).alias("drift"),
             F.avg((health == "HEALTHY").cast("int")).alias("healthy_share"),
             F.avg((health == "CRITICAL").cast("int")).alias("critical_share"),
         )
@@ -67,6 +74,10 @@ def train(daily: DataFrame, before: date, weeks: Sequence[int] = (1, 2), trees:
     for week in weeks:
         of_week = outlook(past, before - timedelta(days=7 * week)).join(found, ["sensor_id", "date"]).select(*FEATURES, "label")
         rows = of_week if rows is None else rows.unionByName(of_week)
+    # The forest reads the rows again for every level of its trees.
+    path = new_run_path(daily.sparkSession, "health-training-rows")
+    rows.write.parquet(path)
+    rows = read_table(daily.sparkSession, path, rows.schema)
     if rows.select("label").distinct().count() < 2:
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=7, seed=5)

@@ -76,3 +76,13 @@ def test_last_health_of_ties_and_without_a_model(spark):
     ).withColumn("date", F.to_date("date"))
     assert {r.predicted_health for r in forecast.forecast(daily, None, START).collect()} == {"WARNING"}
     assert forecast.train(daily.limit(0), START) is None
+
+
+def test_the_forest_learns_from_stored_rows(spark, small, monkeypatch):
+    # Rows that are computed again for every level of the trees would aggregate each time.
+    plans = []
+    fit = forecast.Pipeline.fit
+    monkeypatch.setattr(forecast.Pipeline, "fit", lambda self, rows: plans.append(rows._jdf.queryExecution().toString()) or fit(self, rows))
+    daily = sensor.daily_metrics_frame(spark, small).filter("crc32(sensor_id) % 16 = 0")
+    assert forecast.train(daily, START) is not None
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Join" not in plans[0]
